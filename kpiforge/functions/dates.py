@@ -37,11 +37,11 @@ def month_number(ts: Column | str) -> Column:
 
 
 def month_from_number(n: Column | str) -> Column:
-    """Inverse of :func:`month_number` as a ``yyyy-MM`` key."""
+    """Inverse of :func:`month_number` as a ``yyyy-MM`` key; NULL stays NULL."""
     c = F.col(n) if isinstance(n, str) else n
     year = F.floor(c / 12).cast("long")
     month = (c - year * 12 + 1).cast("long")
-    return F.format_string("%04d-%02d", year, month)
+    return F.when(c.isNotNull(), F.format_string("%04d-%02d", year, month))
 
 
 def week_start(ts: Column | str) -> Column:
