@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiforge.operators.cleaning import placed_orders
 
 # Largest dimension that is broadcast to every task (rows).
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -43,10 +42,12 @@ def sold_lines(
     item_columns: tuple[str, ...] = ("sale_price",),
     order_columns: tuple[str, ...] = ("created_at",),
     product_columns: tuple[str, ...] = ("category",),
+    require_order_time: bool = True,
 ) -> DataFrame:
     """Order lines, one per line id, that name a placed order and a known product.
 
-    Orders count once per order_id and only with an order time. Order columns come
+    Orders count once per order_id and, with ``require_order_time``, only with an
+    order time. Order columns come
     back prefixed with ``order_`` (``order_created_at``); product columns keep their
     names; ``order_id``, ``product_id`` and ``id`` are always present.
 
@@ -54,7 +55,9 @@ def sold_lines(
     per-id de-duplication then runs inside that partitioning (a repeated line id
     always repeats its order_id), and products are broadcast.
     """
-    o = placed_orders(orders.select("order_id", *order_columns)).select(
+    heads = orders.filter(F.col("created_at").isNotNull()) if require_order_time else orders
+    heads = heads.select("order_id", *order_columns).dropDuplicates(["order_id"])
+    o = heads.select(
         "order_id", *[F.col(c).alias(f"order_{c}") for c in order_columns]
     )
     i = items.select("id", "order_id", "product_id", *item_columns)
