@@ -51,3 +51,39 @@ def quintile_score(df: DataFrame, col: str, name: str, descending: bool = False)
         col, (F.floor(F.lit(5) * F.col("before") / F.col("total")) + 1).cast("int").alias(name)
     )
     return df.join(ranks, col, "left")
+
+
+def discrete_percentile(
+    df: DataFrame, groups: list[str], value: str, fraction: float, bucket_width: float
+) -> DataFrame:
+    """Exact discrete percentile per group: the smallest value ``v`` such that at least
+    ``fraction`` of the group's non-NULL values are ``<= v``.
+
+    Two passes keep every step distributed: a coarse histogram (values bucketed by
+    ``bucket_width``) locates the bucket holding the target rank in each group; only
+    the values of that one bucket per group are then ranked. No task ever holds all
+    values of a group, unlike a sort-based percentile aggregate.
+
+    Returns the group columns and ``value`` (NULL-free groups only).
+    """
+    v = F.col(value)
+    vals = df.filter(v.isNotNull()).select(*groups, value, F.floor(v / F.lit(bucket_width)).alias("_b"))
+    hist = vals.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    w_all = Window.partitionBy(*groups)
+    w_run = w_all.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    located = (
+        hist.withColumn("_total", F.sum("_n").over(w_all))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(w_run), F.lit(0)))
+        .withColumn("_k", F.ceil(F.col("_total") * F.lit(fraction)).cast("long"))
+        .filter((F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_before") + F.col("_n")))
+        .select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], F.col("_b").alias("_lb"),
+                (F.col("_k") - F.col("_before")).alias("_r"))
+    )
+    cond = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)] + [F.col("_b") == F.col("_lb")]
+    cut = vals.join(F.broadcast(located), cond).select(*groups, value, "_r")
+    w_pick = Window.partitionBy(*groups).orderBy(value)
+    return (
+        cut.withColumn("_rn", F.row_number().over(w_pick))
+        .filter(F.col("_rn") == F.col("_r"))
+        .select(*groups, value)
+    )
