@@ -1,4 +1,4 @@
-from conftest import assert_same_rows
+from helpers import assert_same_rows
 
 from kpiforge.plans import sales
 
