@@ -33,3 +33,8 @@ def canonical_status(status: Column | str) -> Column:
     for name in reversed(ORDER_STATUSES):
         out = F.when(F.lower(s) == name.lower(), F.lit(name)).otherwise(out)
     return out
+
+
+def strip_space(c: Column | str) -> Column:
+    """Remove leading and trailing white space (Unicode-aware), keep inner text."""
+    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"(?U)^\s+|\s+$", "")
