@@ -53,6 +53,11 @@ def _write_partitions(df: DataFrame, path: str, partition: str) -> None:
     )
 
 
+def bucket_of(columns: list[str], buckets: int = BUCKETS):
+    """The bucket number of a row: a hash of ``columns`` modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
+
+
 def merge_into(
     spark: SparkSession,
     path: str,
@@ -60,17 +65,20 @@ def merge_into(
     keys: list[str],
     replace_groups: bool = False,
     buckets: int = BUCKETS,
+    bucket_by: list[str] | None = None,
 ) -> None:
     """Upsert ``batch`` into the keyed table at ``path`` (created if missing).
 
     Default: one row per key; a key present in the batch takes the batch row, a new
     key is inserted once, nothing else changes. With ``replace_groups`` every
     existing row whose ``keys`` appear in the batch is replaced by the batch's rows
-    for those keys (a group may hold several rows).
+    for those keys (a group may hold several rows). ``bucket_by`` (default ``keys``)
+    chooses the columns whose hash places a row in its bucket; rows sharing those
+    columns always share a bucket, so readers filtering on them touch few buckets.
     """
     checkpoint_root(spark)
     rows = batch if replace_groups else batch.dropDuplicates(keys)
-    rows = rows.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    rows = rows.withColumn(BUCKET, bucket_of(bucket_by or keys, buckets))
     if _exists(spark, path):
         touched = rows.select(BUCKET).distinct()
         current = spark.read.schema(rows.schema).parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
@@ -87,3 +95,19 @@ def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partitio
     computed from the table it replaces."""
     checkpoint_root(spark)
     _write_partitions(rows.checkpoint(), path, partition)
+
+
+def read_groups(
+    spark: SparkSession, path: str, schema: T.StructType, groups: DataFrame, columns: list[str], buckets: int = BUCKETS
+) -> DataFrame:
+    """Rows of the keyed table at ``path`` whose ``columns`` values occur in ``groups``.
+
+    The table must have been bucketed by exactly ``columns`` (``bucket_by``); only the
+    buckets of the wanted groups are read.
+    """
+    wanted = groups.select(*columns).distinct().withColumn(BUCKET, bucket_of(columns, buckets))
+    full = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
+    rows = spark.read.schema(full).parquet(path)
+    return rows.join(F.broadcast(wanted.select(BUCKET).distinct()), BUCKET, "left_semi").join(
+        wanted.drop(BUCKET), columns, "left_semi"
+    ).drop(BUCKET)

@@ -130,3 +130,17 @@ def check_schema(df: DataFrame, name: str) -> DataFrame:
 def read_declared(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read raw table ``name`` and enforce its declared schema (see :func:`check_schema`)."""
     return check_schema(spark.read.parquet(table_path(folder, name)), name)
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+    """Read raw table ``name`` from ``folder`` as a stream of its Parquet files.
+
+    New files of the table arriving in ``folder`` are picked up by later triggers;
+    the declared schema is used, so no file is sampled to infer it.
+    """
+    return (
+        spark.readStream.schema(SCHEMAS[name])
+        .option("pathGlobFilter", f"{name}.parquet")
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .parquet(folder)
+    )
