@@ -69,6 +69,21 @@ FROM o GROUP BY user_id
 RFM_AS_OF = dt.datetime(2026, 1, 1)
 
 
+def rfm_measures(spark: SparkSession, folder: str, as_of: dt.datetime = RFM_AS_OF) -> DataFrame:
+    """Per buying shopper: recency_days (whole days from the last order to ``as_of``),
+    frequency (orders) and monetary (exact revenue of their lines, rounded, 0 if none)."""
+    o = shopper_orders_with_revenue(spark, folder)
+    per = o.groupBy("user_id").agg(
+        F.max("created_at").alias("last"),
+        F.count(F.lit(1)).alias("frequency"),
+        F.coalesce(F.sum("revenue"), _zero()).alias("mon"),
+    )
+    ref = F.lit(as_of).cast("timestamp_ntz")
+    micros = F.unix_micros(ref.cast("timestamp")) - F.unix_micros(F.col("last").cast("timestamp"))
+    per = per.withColumn("recency_days", F.floor(micros / F.lit(86_400_000_000)).cast("long"))
+    return per.select("user_id", "recency_days", "frequency", "mon", money("mon").alias("monetary"))
+
+
 def rfm_segments(spark: SparkSession, folder: str, as_of: dt.datetime = RFM_AS_OF) -> DataFrame:
     """Recency, frequency and monetary scores from 1 to 5 for every buying shopper.
 
@@ -77,21 +92,11 @@ def rfm_segments(spark: SparkSession, folder: str, as_of: dt.datetime = RFM_AS_O
     rank (:func:`kpiforge.operators.ranking.quintile_score`), never from a window over
     all shoppers in one task.
     """
-    o = shopper_orders_with_revenue(spark, folder)
-    per = o.groupBy("user_id").agg(
-        F.max("created_at").alias("last"),
-        F.count(F.lit(1)).alias("frequency"),
-        F.coalesce(F.sum("revenue"), _zero()).alias("mon"),
-    )
-    ref = F.lit(as_of).cast("timestamp_ntz")
-    secs = F.unix_timestamp(ref.cast("timestamp")) - F.unix_timestamp(F.col("last").cast("timestamp"))
-    per = per.withColumn("recency_days", F.floor(secs / 86400).cast("long"))
+    per = rfm_measures(spark, folder, as_of)
     scored = quintile_score(per, "recency_days", "r_score", descending=True)
     scored = quintile_score(scored, "frequency", "f_score")
     scored = quintile_score(scored, "mon", "m_score")
-    return scored.select(
-        "user_id", "recency_days", "frequency", money("mon").alias("monetary"), "r_score", "f_score", "m_score"
-    )
+    return scored.select("user_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 
 RFM_SEGMENTS_SQL = """
