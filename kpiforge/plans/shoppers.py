@@ -65,7 +65,7 @@ SELECT user_id, min(created_at) AS first_order_at, max(created_at) AS last_order
 FROM o GROUP BY user_id
 """.format(orders=_ORDERS_SQL)
 
-# Reference time of the recency score.
+# Point in time from which recency is measured.
 RFM_AS_OF = dt.datetime(2026, 1, 1)
 
 

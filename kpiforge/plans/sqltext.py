@@ -1,4 +1,4 @@
-"""Exact rounding rules written as DuckDB SQL, for the reference SQL kept beside reports.
+"""Exact rounding rules written as DuckDB SQL, for the SQL statements kept beside reports.
 
 Each report that has a SQL statement of what it returns keeps it as a module constant
 next to its Spark code; the tests run that SQL on DuckDB over the same Parquet files
