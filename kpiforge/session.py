@@ -8,6 +8,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Folders made for local applications that set none, by application id.
+_own_roots: dict[str, str] = {}
+
 
 def local_session(cores: int = 8, app: str = "kpiforge") -> SparkSession:
     """A local session tuned for small data: few shuffle partitions, adaptive execution on."""
@@ -31,16 +34,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     tests and single-machine runs work; on a cluster the setting is required, because
     a machine-local folder would not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        spark.sparkContext.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="kpiforge-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or _own_roots.get(context.applicationId)
+    if not root:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        root = _own_roots[context.applicationId] = tempfile.mkdtemp(prefix="kpiforge-")
+    if context.getCheckpointDir() is None or root not in context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def job_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
