@@ -8,7 +8,6 @@ per level, so a placement costs the same however many windows are open.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -22,11 +21,12 @@ WINDOW_TOKENS = 2048
 END_OF_TEXT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-# Words whose ids a worker remembers.
-REMEMBERED_WORDS = 400_000
+# Words whose ids a worker remembers (about 200 bytes each).
+REMEMBERED_WORDS = 1_000_000
 
-# The tokenizer never joins characters across these, so texts may be cut there.
-_BREAKS = re.compile(r"[ \t\r\n]+")
+# New words are encoded together, this many at a time, with a sign between them.
+_TOGETHER = 64
+_BETWEEN = "\x00"
 
 Piece = tuple[int, int, np.ndarray]  # document, first token, tokens
 
@@ -38,19 +38,33 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._sign = self._tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
         self._known: dict[str, bytes] = {"": b""}
 
+    def _learn(self, words: list[str]) -> None:
+        alone = [word for word in words if _BETWEEN in word]
+        plain = [word for word in words if _BETWEEN not in word]
+        parts = [plain[i : i + _TOGETHER] for i in range(0, len(plain), _TOGETHER)]
+        joined = [f" {_BETWEEN} ".join(part) for part in parts]
+        for part, encoded in zip(parts, self._tokenizer.encode_batch_fast(joined, add_special_tokens=False), strict=True):
+            ids = np.array(encoded.ids, "<u4")
+            signs = np.flatnonzero(ids == self._sign[0]).tolist()
+            data = ids.tobytes()
+            for word, start, end in zip(part, [0, *(4 * i + 4 for i in signs)], [*(4 * i for i in signs), len(data)], strict=True):
+                self._known[word] = data[start:end]
+        for word in alone:
+            self._known[word] = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
-        split = [_BREAKS.sub(" ", text).split(" ") for text in texts]
-        new = list({word for words in split for word in words if word not in self._known})
-        if len(self._known) + len(new) > REMEMBERED_WORDS:
-            new = list({word for words in split for word in words if word})
+        """Each text's ids as little-endian unsigned 32-bit integers.
+
+        The tokenizer never joins characters across white space, so texts may be cut there.
+        """
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        different = set().union(*split)
+        if len(self._known) + len(different) > REMEMBERED_WORDS:
             self._known = {"": b""}
-        for low in range(0, len(new), 10_000):
-            some = new[low : low + 10_000]
-            for word, encoded in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self._known[word] = np.array(encoded.ids, "<u4").tobytes()
+        self._learn([word for word in different if word not in self._known])
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
 
