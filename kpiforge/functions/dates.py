@@ -10,6 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def micros_between(earlier: Column | str, later: Column | str) -> Column:
+    """Wall-clock microseconds from ``earlier`` to ``later``, whatever the session's time zone."""
+    return F.timestamp_diff("MICROSECOND", F.col(earlier) if isinstance(earlier, str) else earlier, F.col(later) if isinstance(later, str) else later)
+
+
 def month_key(ts: Column | str) -> Column:
     """Four-digit year and month, e.g. ``2023-01``."""
     return F.date_format(ts, "yyyy-MM")

@@ -28,7 +28,7 @@ def canonical_status(status: Column | str) -> Column:
 
     Values that match no known status come back trimmed but otherwise unchanged.
     """
-    s = F.trim(F.col(status) if isinstance(status, str) else status)
+    s = strip_space(status)
     out = s
     for name in reversed(ORDER_STATUSES):
         out = F.when(F.lower(s) == name.lower(), F.lit(name)).otherwise(out)

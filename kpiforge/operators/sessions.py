@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpiforge.functions.dates import micros_between
+
 
 def gap_sessions(events: DataFrame, key: str, time: str, tie: str, gap_seconds: int) -> DataFrame:
     """Number the visits of each ``key``: a new visit starts when more than
@@ -17,7 +19,7 @@ def gap_sessions(events: DataFrame, key: str, time: str, tie: str, gap_seconds:
     ``tie``). Adds ``visit_number`` (1, 2, ...)."""
     w = Window.partitionBy(key).orderBy(time, tie)
     prev = F.lag(time).over(w)
-    gap = F.unix_micros(F.col(time).cast("timestamp")) - F.unix_micros(prev.cast("timestamp"))
+    gap = micros_between(prev, F.col(time))
     starts = F.when(prev.isNull() | (gap > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0)
     flagged = events.withColumn("_start", starts)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

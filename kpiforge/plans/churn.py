@@ -19,20 +19,24 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiforge.functions.dates import micros_between
 from kpiforge.plans.shoppers import shopper_orders_with_revenue
+from kpiforge.session import checkpoint_root
+from kpiforge.sources.tables import read_table
 
 HORIZON_DAYS = 90
 FEATURES = ("recency_days", "log_orders", "log_spend", "tenure_days", "orders_90d")
 
 
 def _days(later: F.Column, earlier: F.Column) -> F.Column:
-    micros = F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
-    return (micros / F.lit(86_400_000_000)).cast("double")
+    return (micros_between(earlier, later) / F.lit(86_400_000_000)).cast("double")
 
 
 def churn_features(orders: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Per shopper with an order before ``cutoff``: recency, order count, spend, tenure
-    and orders in the last 90 days, all measured strictly before ``cutoff``."""
+    and orders in the last 90 days, all measured strictly before ``cutoff``. The rows are
+    written to the checkpoint folder, as fitting reads them many times."""
+    checkpoint_root(orders.sparkSession)
     cut = F.lit(cutoff).cast("timestamp_ntz")
     past = orders.filter(F.col("created_at") < cut)
     recent = F.col("created_at") >= (cut - F.expr(f"INTERVAL {HORIZON_DAYS} DAYS"))
@@ -50,7 +54,19 @@ def churn_features(orders: DataFrame, cutoff: dt.datetime) -> DataFrame:
         F.log1p(F.greatest(F.col("spend"), F.lit(0.0))).alias("log_spend"),
         _days(cut, F.col("first")).alias("tenure_days"),
         "orders_90d",
-    )
+    ).checkpoint()
+
+
+def newcomer_features(shoppers: DataFrame, orders: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """The same features for shoppers (id, created_at) without an order before ``cutoff``: all
+    times count from their sign-up, or are 0 for later ones."""
+    cut = F.lit(cutoff).cast("timestamp_ntz")
+    buyers = orders.filter(F.col("created_at") < cut).select(F.col("user_id").alias("id"))
+    since = F.greatest(_days(F.col("created_at"), F.col("created_at")), _days(cut, F.col("created_at")))
+    none = F.lit(0.0)
+    return shoppers.join(buyers, "id", "left_anti").select(
+        F.col("id").alias("user_id"), since.alias("recency_days"), none.alias("log_orders"), none.alias("log_spend"), since.alias("tenure_days"), none.alias("orders_90d")
+    ).checkpoint()
 
 
 def active_after(orders: DataFrame, cutoff: dt.datetime) -> DataFrame:
@@ -86,9 +102,11 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
-    """Every shopper with an order: probability of no order in the next 90 days."""
+    """Every shopper's probability of no order in the next 90 days."""
     orders = shopper_orders_with_revenue(spark, folder).select("user_id", "created_at", "revenue").cache()
     last = orders.agg(F.max("created_at")).first()[0]
     train_cut = last - dt.timedelta(days=HORIZON_DAYS)
     model = fit_churn(training_set(orders, train_cut))
-    return score(model, churn_features(orders, last + dt.timedelta(microseconds=1)))
+    now = last + dt.timedelta(microseconds=1)
+    shoppers = read_table(spark, folder, "shoppers", "id", "created_at").dropDuplicates(["id"])
+    return score(model, churn_features(orders, now).unionByName(newcomer_features(shoppers, orders, now)))

@@ -1,10 +1,10 @@
 """Category revenue forecast: the next months of revenue per category from a linear
-trend fitted to each category's recent monthly history.
+trend fitted to each category's whole monthly history.
 
 The least-squares line of revenue on month number is computed in closed form from
 per-category sums (n, sum t, sum y, sum t*y, sum t^2) - one aggregation over the
 small month-by-category totals, no per-category model objects and nothing collected.
-Months without revenue inside a category's fitted span count as zero. Forecasts are
+Months without revenue after a category's first sale count as zero. Forecasts are
 floored at zero.
 """
 
@@ -17,7 +17,6 @@ from kpiforge.functions.dates import month_from_number, month_number
 from kpiforge.operators.periods import period_totals
 from kpiforge.plans.sales import _lines
 
-HISTORY_MONTHS = 24
 HORIZON = 3
 
 
@@ -27,15 +26,16 @@ def monthly_revenue(lines: DataFrame) -> DataFrame:
     return t.select("Product_category", "m", F.coalesce("tpv", F.lit(0).cast("decimal(28,4)")).cast("double").alias("y"))
 
 
-def trend_forecast(history: DataFrame, history_months: int = HISTORY_MONTHS, horizon: int = HORIZON) -> DataFrame:
+def trend_forecast(history: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Forecast ``horizon`` months after the last month of ``history`` (Product_category,
-    m, y) from a least-squares line over the last ``history_months`` months."""
-    # One row with the last month and the set of categories (bounded by the catalog),
-    # exploded into the fitting grid of categories x recent months.
-    axis = history.agg(F.max("m").alias("last"), F.collect_set(F.struct("Product_category")).alias("cats"))
+    m, y) from a least-squares line over each category's months since its first."""
+    # One row with the last month and the categories' first months (bounded by the catalog),
+    # exploded into the fitting grid of categories x months.
+    spans = history.groupBy("Product_category").agg(F.min("m").alias("first"), F.max("m").alias("last"))
+    axis = spans.agg(F.max("last").alias("last"), F.collect_list(F.struct("Product_category", "first")).alias("cats"))
     grid = axis.select(F.explode("cats").alias("c"), "last").select(
         F.col("c.Product_category").alias("Product_category"),
-        F.explode(F.sequence(F.col("last") - (history_months - 1), F.col("last"))).alias("m"),
+        F.explode(F.sequence(F.col("c.first"), F.col("last"))).alias("m"),
         "last",
     )
     h = history.select(F.col("Product_category").alias("h_cat"), F.col("m").alias("h_m"), "y")

@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiforge.functions.dates import month_key
+from kpiforge.functions.dates import micros_between, month_key
 from kpiforge.functions.numbers import money, percent_value, ratio_value
-from kpiforge.operators.cleaning import canonical_status, one_per_key, placed_orders
+from kpiforge.operators.cleaning import canonical_status, one_per_key, placed_orders, strip_space
 from kpiforge.operators.joins import catalog
 from kpiforge.operators.ranking import discrete_percentile
 from kpiforge.plans import sqltext as q
@@ -100,7 +100,7 @@ def cancellation_rate_monthly(spark: SparkSession, folder: str) -> DataFrame:
     o = _orders(spark, folder, "status")
     g = o.groupBy(month_key("created_at").alias("Month")).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.count(F.when(F.lower(F.trim("status")) == "cancelled", 1)).alias("cancelled_orders"),
+        F.count(F.when(F.lower(strip_space("status")) == "cancelled", 1)).alias("cancelled_orders"),
     )
     return g.withColumn("cancel_rate_pct", percent_value("cancelled_orders", "orders"))
 
@@ -115,8 +115,7 @@ SELECT Month, orders, cancelled_orders, {pct} AS cancel_rate_pct FROM g
 
 def _hours(later: str, earlier: str):
     """Exact hours between two timestamps as a decimal (microsecond precision)."""
-    micros = F.unix_micros(F.col(later).cast("timestamp")) - F.unix_micros(F.col(earlier).cast("timestamp"))
-    return micros.cast("decimal(20,0)") / F.lit(3_600_000_000).cast("decimal(20,0)")
+    return micros_between(earlier, later).cast("decimal(20,0)") / F.lit(3_600_000_000).cast("decimal(20,0)")
 
 
 def fulfillment_times(spark: SparkSession, folder: str) -> DataFrame:

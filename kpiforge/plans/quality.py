@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.operators.cleaning import ORDER_STATUSES, one_per_key
+from kpiforge.operators.cleaning import ORDER_STATUSES, one_per_key, strip_space
 from kpiforge.operators.joins import catalog
 from kpiforge.sources.tables import read_table
 
@@ -72,7 +72,7 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
         products.dropDuplicates(["id"]),
         {
             "null_category": n(F.col("category").isNull()),
-            "untrimmed_category": n(F.col("category") != F.regexp_replace("category", r"^\s+|\s+$", "")),
+            "untrimmed_category": n(F.col("category") != strip_space("category")),
             "null_cost": n(F.col("cost").isNull()),
         },
     )

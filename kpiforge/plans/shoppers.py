@@ -8,11 +8,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiforge.functions.dates import month_key
+from kpiforge.functions.dates import micros_between, month_key
 from kpiforge.functions.numbers import money
-from kpiforge.operators.cleaning import one_per_key, placed_orders
+from kpiforge.operators.cleaning import one_per_key, placed_orders, strip_space
 from kpiforge.operators.ranking import quintile_score
 from kpiforge.plans import sqltext as q
+from kpiforge.session import checkpoint_root
 from kpiforge.sources.tables import read_table
 
 def _zero():
@@ -79,8 +80,7 @@ def rfm_measures(spark: SparkSession, folder: str, as_of: dt.datetime = RFM_AS_O
         F.coalesce(F.sum("revenue"), _zero()).alias("mon"),
     )
     ref = F.lit(as_of).cast("timestamp_ntz")
-    micros = F.unix_micros(ref.cast("timestamp")) - F.unix_micros(F.col("last").cast("timestamp"))
-    per = per.withColumn("recency_days", F.floor(micros / F.lit(86_400_000_000)).cast("long"))
+    per = per.withColumn("recency_days", F.floor(micros_between("last", ref) / F.lit(86_400_000_000)).cast("long"))
     return per.select("user_id", "recency_days", "frequency", "mon", money("mon").alias("monetary"))
 
 
@@ -92,7 +92,8 @@ def rfm_segments(spark: SparkSession, folder: str, as_of: dt.datetime = RFM_AS_O
     rank (:func:`kpiforge.operators.ranking.quintile_score`), never from a window over
     all shoppers in one task.
     """
-    per = rfm_measures(spark, folder, as_of)
+    checkpoint_root(spark)
+    per = rfm_measures(spark, folder, as_of).checkpoint()
     scored = quintile_score(per, "recency_days", "r_score", descending=True)
     scored = quintile_score(scored, "frequency", "f_score")
     scored = quintile_score(scored, "mon", "m_score")
@@ -176,7 +177,7 @@ def duplicate_shopper_accounts(spark: SparkSession, folder: str) -> DataFrame:
     a handful of accounts, so each list stays small.
     """
     s = read_table(spark, folder, "shoppers", "id", "email", "created_at").filter(F.col("email").isNotNull())
-    keyed = s.withColumn("email_key", F.lower(F.trim("email")))
+    keyed = s.withColumn("email_key", F.lower(strip_space("email")))
     g = keyed.groupBy("email_key").agg(
         F.count(F.lit(1)).alias("accounts"),
         F.array_sort(F.collect_list("id")).alias("shopper_ids"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.functions.dates import month_key
+from kpiforge.functions.dates import micros_between, month_key
 from kpiforge.functions.numbers import percent_value
 from kpiforge.operators.cleaning import one_per_key
 from kpiforge.operators.sessions import gap_sessions
@@ -36,8 +36,7 @@ def session_summary_frame(events: DataFrame) -> DataFrame:
         F.max(F.col("event_type") == "purchase").alias("purchased"),
         F.min(F.struct("sequence_number", "id", "traffic_source", "browser")).alias("first"),
     )
-    micros = F.unix_micros(F.col("ended_at").cast("timestamp")) - F.unix_micros(F.col("started_at").cast("timestamp"))
-    secs = F.floor(micros / F.lit(1_000_000))
+    secs = F.floor(micros_between("started_at", "ended_at") / F.lit(1_000_000))
     return g.select(
         "session_id", "user_id", "started_at", "ended_at", secs.cast("long").alias("duration_seconds"), "events",
         "product_views", F.coalesce("reached_cart", F.lit(False)).alias("reached_cart"),
@@ -164,11 +163,12 @@ def product_page_views(spark: SparkSession, folder: str) -> DataFrame:
     """
     e = _events(spark, folder, "created_at", "event_type", "uri").filter(F.col("event_type") == "product")
     path = F.split("uri", r"\?", 2).getItem(0)
-    pid = F.regexp_extract(path, r"^/product/([0-9]+)$", 1)
+    # Numbers beyond 64 bits name no product.
+    pid = F.regexp_extract(path, r"^/product/([0-9]+)$", 1).try_cast("long")
     views = (
         e.withColumn("pid", pid)
-        .filter(F.col("pid") != "")
-        .groupBy(F.col("pid").cast("decimal(38,0)").cast("long").alias("product_id"), month_key("created_at").alias("Month"))
+        .filter(F.col("pid").isNotNull())
+        .groupBy(F.col("pid").alias("product_id"), month_key("created_at").alias("Month"))
         .agg(F.count(F.lit(1)).alias("views"))
     )
     items = one_per_key(read_table(spark, folder, "order_items", "id", "product_id", "created_at"), "id")

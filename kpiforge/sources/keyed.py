@@ -12,6 +12,9 @@ and the batch row wins.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,7 +74,7 @@ def merge_into(
 
     Default: one row per key; a key present in the batch takes the batch row, a new
     key is inserted once, nothing else changes. With ``replace_groups`` every
-    existing row whose ``keys`` appear in the batch is replaced by the batch's rows
+    existing row (NULL keys are equal) whose ``keys`` appear in the batch is replaced by the batch's rows
     for those keys (a group may hold several rows). ``bucket_by`` (default ``keys``)
     chooses the columns whose hash places a row in its bucket; rows sharing those
     columns always share a bucket, so readers filtering on them touch few buckets.
@@ -82,7 +85,9 @@ def merge_into(
     if _exists(spark, path):
         touched = rows.select(BUCKET).distinct()
         current = spark.read.schema(rows.schema).parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
-        kept = current.join(rows.select(*keys).distinct(), keys, "left_anti")
+        replaced = rows.select(*(F.col(k).alias(f"_new_{k}") for k in keys)).distinct()
+        same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys))
+        kept = current.join(replaced, same, "left_anti")
         merged = kept.unionByName(rows)
     else:
         merged = rows

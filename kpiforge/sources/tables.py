@@ -135,12 +135,12 @@ def read_declared(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
     """Read raw table ``name`` from ``folder`` as a stream of its Parquet files.
 
-    New files of the table arriving in ``folder`` are picked up by later triggers;
-    the declared schema is used, so no file is sampled to infer it.
+    The table may be one file or a folder of part files; new part files are picked up by
+    later triggers. The declared schema is used, so no file is sampled to infer it.
     """
     return (
         spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
+        # As a pattern, the path may name a file as well as a folder.
+        .parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
     )
