@@ -71,7 +71,7 @@ def encoded_sizes(text: str, samples: tuple[tuple[str, bytes], ...]) -> np.ndarr
 
 
 def _identify(samples: tuple[tuple[str, bytes], ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (whole.slice(low, 1000) for whole in batches for low in range(0, len(whole), 1000)):
         names, scores, margins = [], [], []
         for value in batch.column("_text"):
             text = value.as_py()

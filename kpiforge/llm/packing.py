@@ -21,8 +21,8 @@ WINDOW_TOKENS = 2048
 END_OF_TEXT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-# Words whose ids a worker remembers (about 200 bytes each).
-REMEMBERED_WORDS = 1_000_000
+# Words whose ids a task remembers (about 200 bytes each).
+REMEMBERED_WORDS = 500_000
 
 # New words are encoded together, this many at a time, with a sign between them.
 _TOGETHER = 64
@@ -55,6 +55,9 @@ class WordTokenizer:
         for word in alone:
             self._known[word] = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def forget(self) -> None:
+        self._known = {"": b""}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers.
 
@@ -63,7 +66,7 @@ class WordTokenizer:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         different = set().union(*split)
         if len(self._known) + len(different) > REMEMBERED_WORDS:
-            self._known = {"": b""}
+            self.forget()
         self._learn([word for word in different if word not in self._known])
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
@@ -176,6 +179,7 @@ def _pack(path: str, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
                 if len(full) >= _EMITTED:
                     yield rows(full)
                     full = []
+    tokenizer.forget()
     for window in packer.finish():
         full.append(window)
         if len(full) >= _EMITTED:
