@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kpiforge.llm.words import release_memory
+
 # The sample per language: so many labelled documents, so many characters from each.
 SAMPLE_DOCUMENTS = 256
 SAMPLE_CHARACTERS = 1_000
@@ -88,6 +90,7 @@ def _identify(samples: tuple[tuple[str, bytes], ...], batches: Iterator[pa.Recor
             margins.append(int(np.partition(lead, 1)[1]) if len(lead) > 1 else int(len(text)))
         columns = [*batch.drop_columns(["_text"]).columns, pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(margins, pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, names=[*(n for n in batch.schema.names if n != "_text"), "lang_pred", "score", "margin"])
+    release_memory()
 
 
 def identify(documents: DataFrame, samples: list[tuple[str, bytes]], keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiforge.llm.words import release_memory
+
 WINDOW_TOKENS = 2048
 END_OF_TEXT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -186,6 +188,7 @@ def _pack(path: str, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             yield rows(full)
             full = []
     yield rows(full)
+    release_memory()
 
 
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None, window_tokens: int = WINDOW_TOKENS) -> DataFrame:

@@ -28,12 +28,18 @@ ALPHANUMERIC = (
 )
 
 # Text is worked on in pieces of about this many bytes, whole documents each.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
+def release_memory() -> None:
+    """Give memory that Arrow holds for later back to the system; for the end of a task, as
+    workers stay for the next ones."""
+    pa.default_memory_pool().release_unused()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit integers that spreads every input bit over the output."""
     x = x ^ (x >> np.uint64(30))
