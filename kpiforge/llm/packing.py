@@ -13,17 +13,18 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.llm.words import release_memory
+from kpiforge.llm.words import release_memory, split_words
 
 WINDOW_TOKENS = 2048
 END_OF_TEXT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-# Words whose ids a task remembers (about 200 bytes each).
+# Words whose ids a task remembers (about 150 bytes each).
 REMEMBERED_WORDS = 500_000
 
 # New words are encoded together, this many at a time, with a sign between them.
@@ -34,43 +35,76 @@ Piece = tuple[int, int, np.ndarray]  # document, first token, tokens
 
 
 class WordTokenizer:
-    """Ids of texts by a tokenizer that drops white space, each different word encoded once."""
+    """Ids of texts by a tokenizer that lower-cases, drops white space and keeps letters apart from
+    other signs. Each different word is encoded once."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._sign = self._tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
-        self._known: dict[str, bytes] = {"": b""}
-
-    def _learn(self, words: list[str]) -> None:
-        alone = [word for word in words if _BETWEEN in word]
-        plain = [word for word in words if _BETWEEN not in word]
-        parts = [plain[i : i + _TOGETHER] for i in range(0, len(plain), _TOGETHER)]
-        joined = [f" {_BETWEEN} ".join(part) for part in parts]
-        for part, encoded in zip(parts, self._tokenizer.encode_batch_fast(joined, add_special_tokens=False), strict=True):
-            ids = np.array(encoded.ids, "<u4")
-            signs = np.flatnonzero(ids == self._sign[0]).tolist()
-            data = ids.tobytes()
-            for word, start, end in zip(part, [0, *(4 * i + 4 for i in signs)], [*(4 * i for i in signs), len(data)], strict=True):
-                self._known[word] = data[start:end]
-        for word in alone:
-            self._known[word] = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        # Lower-case ASCII letters need no normalizing, which takes half of the time.
+        self._letters = Tokenizer(self._tokenizer.model)
+        self._letters.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.forget()
 
     def forget(self) -> None:
-        self._known = {"": b""}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers.
-
-        The tokenizer never joins characters across white space, so texts may be cut there.
-        """
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        different = set().union(*split)
-        if len(self._known) + len(different) > REMEMBERED_WORDS:
-            self.forget()
-        self._learn([word for word in different if word not in self._known])
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        # The ids of the word at place p are _ids[_bounds[p] : _bounds[p + 1]].
+        self._places: dict[int, int] = {}
+        self._ids = np.zeros(0, "<u4")
+        self._bounds = np.zeros(1, np.int64)
+
+    def _learn(self, words: dict[int, str]) -> None:
+        """Remember the ids of new words, given by their hashes."""
+        letters = {key: word.lower() for key, word in words.items() if word.isascii() and word.isalpha()}
+        alone = {key: word for key, word in words.items() if _BETWEEN in word}
+        others = {key: word for key, word in words.items() if key not in letters and key not in alone}
+        found, lengths = [self._ids], [np.zeros(0, np.int64)]
+        for tokenizer, between, group in ((self._letters, "!", letters), (self._tokenizer, _BETWEEN, others)):
+            listed, sign = list(group.values()), tokenizer.encode(between, add_special_tokens=False).ids[0]
+            joined = [f" {between} ".join(listed[i : i + _TOGETHER]) for i in range(0, len(listed), _TOGETHER)]
+            for encoded in tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+                ids = np.array(encoded.ids, "<u4")
+                ends = ids == sign
+                found.append(ids[~ends])
+                lengths.append(np.diff(np.flatnonzero(ends), prepend=-1, append=len(ids)) - 1)
+        for word in alone.values():
+            found.append(np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4"))
+            lengths.append(np.array([len(found[-1])]))
+        for key in (*letters, *others, *alone):
+            self._places[key] = len(self._places)
+        self._ids = np.concatenate(found)
+        self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(np.concatenate(lengths))])
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Each text's ids as unsigned 32-bit integers; none for NULL."""
+        # Special tokens written out in a text hold several words: such texts are encoded whole.
+        special = np.zeros(len(texts), bool)
+        for token in self._special:
+            special |= pc.match_substring(texts, token).fill_null(False).to_numpy(zero_copy_only=False)
+        for i, ids in enumerate(self._encode_by_word(texts)):
+            yield np.array(self._tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, "<u4") if special[i] else ids
+
+    def _encode_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        for words in split_words(texts, letters_apart=True):
+            if not len(words.hashes):
+                yield from [self._ids[:0]] * words.documents
+                continue
+            different, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+            keys = different.tolist()
+            if len(self._places) + len(keys) > REMEMBERED_WORDS:
+                self.forget()
+            new = [i for i, key in enumerate(keys) if key not in self._places]
+            if new:
+                at, data = first[new], words.data.tobytes()
+                spans = zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)
+                self._learn({keys[i]: data[a:b].decode() for i, (a, b) in zip(new, spans, strict=True)})
+            places = np.fromiter(map(self._places.__getitem__, keys), np.int64, len(keys))[which]
+            lengths = self._bounds[places + 1] - self._bounds[places]
+            ends = np.concatenate([[0], np.cumsum(lengths)])
+            ids = self._ids[np.arange(ends[-1]) + np.repeat(self._bounds[places] - ends[:-1], lengths)]
+            bounds = ends[words.bounds].tolist()
+            yield from (ids[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True))
 
 
 @lru_cache(1)
@@ -169,18 +203,14 @@ def _pack(path: str, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
     full: list[list[Piece]] = []
     for batch in batches:
-        for low in range(0, len(batch), 256):
-            part = batch.slice(low, 256)
-            end = np.array([END_OF_TEXT], "<u4").tobytes()
-            texts = [x or "" for x in part.column("text").to_pylist()]
-            for doc_id, encoded in zip(part.column("doc_id").to_pylist(), tokenizer.encode(texts), strict=True):
-                tokens = np.frombuffer(encoded + end, "<u4")
-                ids.append(doc_id)
-                totals.append(len(tokens))
-                full += packer.add(len(ids) - 1, tokens)
-                if len(full) >= _EMITTED:
-                    yield rows(full)
-                    full = []
+        for doc_id, encoded in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(batch.column("text")), strict=True):
+            tokens = np.append(encoded, np.uint32(END_OF_TEXT))
+            ids.append(doc_id)
+            totals.append(len(tokens))
+            full += packer.add(len(ids) - 1, tokens)
+            if len(full) >= _EMITTED:
+                yield rows(full)
+                full = []
     tokenizer.forget()
     for window in packer.finish():
         full.append(window)

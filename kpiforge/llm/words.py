@@ -27,6 +27,10 @@ ALPHANUMERIC = (
     | (_BYTES >= 0x80)
 )
 
+_LETTER = ((_BYTES >= 0x41) & (_BYTES <= 0x5A)) | ((_BYTES >= 0x61) & (_BYTES <= 0x7A))
+_SIGN = (_BYTES < 0x80) & ~_LETTER
+_APOSTROPHE = 0x27
+
 # Text is worked on in pieces of about this many bytes, whole documents each.
 PIECE_BYTES = 1 << 18
 
@@ -94,13 +98,17 @@ class Words:
         return np.repeat(np.arange(self.documents), np.diff(self.bounds))
 
 
-def _split(first: int, data: np.ndarray, offsets: np.ndarray, accepts: np.ndarray) -> Words:
+def _split(first: int, data: np.ndarray, offsets: np.ndarray, accepts: np.ndarray, letters_apart: bool) -> Words:
     n = len(data)
     inside = accepts[data]
     begins, stops = inside.copy(), inside.copy()
     if n:
-        begins[1:] &= ~inside[:-1]
-        stops[:-1] &= ~inside[1:]
+        apart = ~(inside[:-1] & inside[1:])
+        if letters_apart:
+            letter, sign = _LETTER[data], _SIGN[data]
+            apart |= (letter[:-1] & sign[1:]) | (sign[:-1] & letter[1:] & (data[:-1] != _APOSTROPHE))
+        begins[1:] &= apart
+        stops[:-1] &= apart
         edges = offsets[(offsets > 0) & (offsets < n)]
         begins[edges] = inside[edges]
         stops[edges - 1] = inside[edges - 1]
@@ -112,8 +120,12 @@ def _split(first: int, data: np.ndarray, offsets: np.ndarray, accepts: np.ndarra
     return Words(first, np.searchsorted(starts, offsets), hashes, starts, ends, data)
 
 
-def split_words(texts: pa.Array, accepts: np.ndarray = SPACED) -> Iterator[Words]:
-    """The words of every text, in pieces of whole documents. NULL has no words."""
+def split_words(texts: pa.Array, accepts: np.ndarray = SPACED, letters_apart: bool = False) -> Iterator[Words]:
+    """The words of every text, in pieces of whole documents. NULL has no words.
+
+    With ``letters_apart``, words also end between an ASCII letter and another ASCII character,
+    except after an apostrophe ("don't" is "don" and "'t").
+    """
     column = texts.fill_null("").cast(pa.large_string())
     _, offset_buffer, data_buffer = column.buffers()
     if not len(column):
@@ -125,7 +137,7 @@ def split_words(texts: pa.Array, accepts: np.ndarray = SPACED) -> Iterator[Words
         high = int(np.searchsorted(offsets, offsets[low] + PIECE_BYTES, "right")) - 1
         high = min(max(high, low + 1), len(column))
         own = offsets[low : high + 1]
-        yield _split(low, data[own[0] : own[-1]], own - own[0], accepts)
+        yield _split(low, data[own[0] : own[-1]], own - own[0], accepts, letters_apart)
         low = high
 
 
