@@ -1,8 +1,8 @@
 """Market-basket reports: products and categories bought together.
 
-Frequent sets are mined with MLlib's FP-Growth (parallel FP-Growth), which groups
-transactions by item and grows conditional trees instead of listing every pair of a
-basket, so one very large order does not blow up into all of its pairs. Support
+Pairs are counted basket by basket. Frequent sets of any size are mined with MLlib's
+FP-Growth (parallel FP-Growth), which groups transactions by item and grows conditional
+trees instead of listing every subset of a basket. Support
 thresholds are computed exactly from the basket count and passed to FP-Growth with
 a half-basket margin, so its floating-point ``ceil`` cannot move the threshold.
 """
@@ -59,11 +59,10 @@ def copurchase_pairs(spark: SparkSession, folder: str, min_orders: int = 5) -> D
     n = b.count()
     if n == 0:
         return spark.createDataFrame([], "product_a bigint, product_b bigint, orders_together bigint, support double, lift double")
-    sets = frequent_sets(b, min_orders, n)
-    singles = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("p"), F.col("freq").alias("f"))
-    pairs = sets.filter(F.size("items") == 2).select(
-        F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"), F.col("freq").alias("orders_together")
-    )
+    singles = b.select(F.explode("items").alias("p")).groupBy("p").agg(F.count("*").alias("f")).filter(F.col("f") >= min_orders)
+    partners = F.filter("items", lambda other: other > F.col("product_a"))
+    together = b.select("items", F.explode("items").alias("product_a")).select("product_a", F.explode(partners).alias("product_b"))
+    pairs = together.groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")).filter(F.col("orders_together") >= min_orders)
     a = singles.select(F.col("p").alias("product_a"), F.col("f").alias("fa"))
     c = singles.select(F.col("p").alias("product_b"), F.col("f").alias("fb"))
     j = pairs.join(a, "product_a").join(c, "product_b")

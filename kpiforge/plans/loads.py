@@ -130,8 +130,10 @@ def load_site_events(spark: SparkSession, folder: str, out: str | None = None) -
     by event_date. A rerun replaces the partitions of the dates it writes."""
     e = one_per_key(read_declared(spark, folder, "site_events"), "id").withColumn("event_date", F.to_date("created_at"))
     target = out or job_folder(spark, "load_site_events", "latest")
+    # Rows of a date are brought together first, so that not every task writes a file per date.
     (
-        e.write.mode("overwrite")
+        e.hint("rebalance", F.col("event_date"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
         .parquet(target)

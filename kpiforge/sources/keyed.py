@@ -48,8 +48,10 @@ def read_keyed(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
 
 def _write_partitions(df: DataFrame, path: str, partition: str) -> None:
+    # Rows of a partition are brought together first, so that each gets few files.
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", F.col(partition))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)
