@@ -7,8 +7,8 @@ counts of all training words, so the vocabulary has no limit.
 
 * One pass counts the training words and how often endings stand near each other. Endings that
   keep the same company become one class.
-* Tasks then improve shared weights by gradient steps on their own documents; the weights are
-  averaged after every round.
+* Tasks then improve shared weights by gradient steps, each on its own part of all documents. After
+  every round a feature's weights are averaged over the tasks by how often each met the feature.
 * A last pass scores every text, with a sparse row of feature numbers per word. Counts of frequent
   words, a bounded table, are sent to each task; rarer words are joined with their counts.
 """
@@ -34,12 +34,10 @@ BUCKETS = 1 << 14  # hashed features of whole words
 DISTANCES = 4  # how far back endings are looked at
 SMOOTHING = 0.1
 
-# The class model is fitted on about this many documents, chosen by hash; counts cover all.
-FITTED_DOCUMENTS = 12_000
-WORKERS = 6
 ROUNDS = 3
 STEP_WORDS = 4096
 LEARNING_RATE = 0.3
+PART_FEATURES = 1024  # weights are averaged in parts of so many features
 
 # Words whose counts are sent to every task (12 bytes each).
 FREQUENT_WORDS = 1 << 20
@@ -87,12 +85,19 @@ def _features(tokens: Tokens) -> np.ndarray:
     return np.stack(columns, axis=1)
 
 
+def _class_scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """All classes' scores for each row of features, small enough for exp()."""
+    scores = weights.take(features[:, 0], axis=0)
+    for column in range(1, features.shape[1]):
+        scores += weights.take(features[:, column], axis=0)
+    if len(scores) and max(scores.max(), -scores.min()) > 60:
+        scores -= scores.max(axis=1, keepdims=True)
+    return scores
+
+
 def _log_shares(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Natural logarithms of all classes' probabilities for each row of features."""
-    scores = weights[features[:, 0]]
-    for column in range(1, features.shape[1]):
-        scores += weights[features[:, column]]
-    scores -= scores.max(axis=1, keepdims=True)
+    scores = _class_scores(weights, features)
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
 
@@ -160,27 +165,58 @@ def ending_classes(near: np.ndarray) -> np.ndarray:
     return classes
 
 
+def _step(weights: np.ndarray, squares: np.ndarray, times: np.ndarray, rows: np.ndarray, right: np.ndarray) -> None:
+    """One gradient step on rows of features and their classes; ``times`` counts the features."""
+    error = np.exp(_class_scores(weights, rows))
+    error /= error.sum(axis=1, keepdims=True)
+    error[np.arange(len(right)), right] -= 1
+    error *= np.float32(1 / np.sqrt(len(right)))
+    for column in rows.T.astype(np.uint16):  # 16 bits sort fastest
+        order = np.argsort(column, kind="stable")
+        ordered = column[order]
+        starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        touched = ordered[starts].astype(np.intp)
+        times[touched] += np.diff(starts, append=len(ordered))
+        gradient = np.add.reduceat(error.take(order, axis=0), starts, axis=0)
+        squares[touched] += np.einsum("ij,ij->i", gradient, gradient) / np.float32(CLASSES)
+        gradient *= (np.float32(LEARNING_RATE / rows.shape[1]) / np.sqrt(squares[touched]))[:, None]
+        weights[touched] -= gradient
+
+
 def _learn(weights: np.ndarray, classes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gradient steps from the shared weights over this task's documents."""
-    weights, seen = weights.copy(), 0
+    """Gradient steps from the shared weights over this task's documents; the weights in parts."""
+    weights, learned = weights.copy(), False
     squares = np.full(len(weights), 1e-2, np.float32)
+    times = np.full(len(weights), 1e-6)  # above 0, so that features that no task meets keep their weights
     for batch in batches:
         for words in split_words(batch.column("text")):
             tokens = _tokens(words)
             features, targets = _features(tokens), classes[tokens.endings]
             for low in range(0, len(targets), STEP_WORDS):
-                rows, right = features[low : low + STEP_WORDS], targets[low : low + STEP_WORDS]
-                error = np.exp(_log_shares(weights, rows))
-                error[np.arange(len(right)), right] -= 1
-                for column in range(rows.shape[1]):
-                    order = np.argsort(rows[:, column], kind="stable")
-                    touched, starts = np.unique(rows[order, column], return_index=True)
-                    gradient = np.add.reduceat(error[order], starts, axis=0) / np.sqrt(len(right))
-                    squares[touched] += (gradient**2).mean(axis=1)
-                    weights[touched] -= LEARNING_RATE / rows.shape[1] * gradient / np.sqrt(squares[touched])[:, None]
-            seen += len(targets)
-    if seen:
-        yield pa.RecordBatch.from_arrays([pa.array([seen], pa.int64()), pa.array([weights.astype("<f4").tobytes()], pa.binary())], names=["seen", "weights"])
+                _step(weights, squares, times, features[low : low + STEP_WORDS], targets[low : low + STEP_WORDS])
+            learned = True
+    if learned:
+        lows = range(0, len(weights), PART_FEATURES)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(lows, pa.int32()),
+                pa.array([times[i : i + PART_FEATURES].astype("<f8").tobytes() for i in lows], pa.binary()),
+                pa.array([weights[i : i + PART_FEATURES].astype("<f4").tobytes() for i in lows], pa.binary()),
+            ],
+            names=["low", "times", "weights"],
+        )
+
+
+def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean weights of each part, every feature weighted by how often a task met it."""
+    sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    for batch in batches:
+        for low, times, weights in zip(batch.column("low").to_pylist(), batch.column("times"), batch.column("weights"), strict=True):
+            met = np.frombuffer(times.as_buffer(), "<f8")[:, None]
+            total, weighted = sums.get(low, (0, 0))
+            sums[low] = total + met, weighted + met * np.frombuffer(weights.as_buffer(), "<f4").reshape(-1, CLASSES)
+    means = [(weighted / total).astype("<f4").tobytes() for total, weighted in sums.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(means, pa.binary())], names=["low", "weights"])
 
 
 @dataclass
@@ -249,12 +285,12 @@ def fit(training: DataFrame, folder: str) -> Model:
     order = np.argsort(hashes)
 
     weights = np.zeros((BUCKETS + DISTANCES * ENDINGS, CLASSES), np.float32)
-    share = min(1.0, FITTED_DOCUMENTS / max(1, training.count()))
-    chosen = training.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text").repartition(WORKERS).checkpoint()
     for _ in range(ROUNDS):
-        found = chosen.mapInArrow(partial(_learn, weights, classes), "seen long, weights binary").collect()
-        if found:
-            weights = sum(np.frombuffer(r.weights, "<f4").reshape(weights.shape) * np.float32(r.seen / sum(x.seen for x in found)) for r in found)
+        learned = texts.mapInArrow(partial(_learn, weights, classes), "low int, times binary, weights binary")
+        means = learned.repartition(8, "low").mapInArrow(_averaged, "low int, weights binary").collect()
+        weights = weights.copy()
+        for part in means:
+            weights[part.low : part.low + PART_FEATURES] = np.frombuffer(part.weights, "<f4").reshape(-1, CLASSES)
     return Model(
         weights,
         classes,

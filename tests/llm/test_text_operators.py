@@ -5,11 +5,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from kpiforge.llm import language_id, line_frequency, main_text, maxent_lm, sharding, token_rollup, topk_search
 from kpiforge.llm.dom import parse
+from kpiforge.llm.words import split_words
 
 
 def test_shards_are_even_gapless_and_move_only_into_the_new_one(spark):
@@ -112,3 +114,12 @@ def test_scores_beat_word_counts_on_held_out_texts(spark, sf001):
         assert r.base_score == pytest.approx(base)
     held_out = [r for r in rows if r.held_out]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+
+
+def test_every_training_document_shapes_the_weights(spark, tmp_path):
+    rare = [f"rare{i}" for i in range(40)]
+    common = spark.range(40_000).select(F.lit("a").alias("text"))
+    training = common.unionByName(spark.createDataFrame([(w,) for w in rare], "text string")).select(F.monotonically_increasing_id().alias("doc_id"), "text")
+    model = maxent_lm.fit(training, str(tmp_path / "model"))
+    buckets = next(split_words(pa.array(rare))).hashes % np.uint64(maxent_lm.BUCKETS)
+    assert model.weights[buckets.astype(int)].any(axis=1).all()
