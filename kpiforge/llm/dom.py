@@ -12,8 +12,9 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
 
-# Elements whose content is never text of the page.
-_SKIPPED = frozenset("script style noscript template title head textarea select button iframe object svg math canvas audio video".split())
+# Elements whose content is never text of the page. The head isn't one: what it may hold has no text
+# or is skipped by itself, and its end tag is often left out.
+_SKIPPED = frozenset("script style noscript template title textarea select button iframe object svg math canvas audio video".split())
 _RAW = frozenset("script style textarea title noscript iframe template".split())
 
 # An opened element ends an open one of these, unless one of the fences lies between.
@@ -54,6 +55,7 @@ def parse(html: str) -> Page:
     page = Page([Element("html", -1, 0)])
     elements, stack, text = page.elements, [0], []
     in_link, hidden, hidden_depth, position = 0, "", 0, 0
+    inside: list[str] = []  # block elements opened in the hidden element
 
     def end_block() -> None:
         if text:
@@ -85,18 +87,36 @@ def parse(html: str) -> Page:
         if not found[2]:
             continue
         tag, ends = found[2].lower(), bool(found[1])
+        opens = not ends and not found[3].endswith("/")
+        if tag in _RAW:
+            if opens:
+                stop = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, position)
+                position = stop.end() if stop else len(html)
+            continue
         if hidden:
             if tag == hidden:
-                hidden_depth += -1 if ends else 1
+                if ends:
+                    hidden_depth -= 1
+                elif opens and tag not in ("button", "select"):  # these can't hold their own kind
+                    hidden_depth += 1
                 hidden = hidden if hidden_depth else ""
-            continue
+                continue
+            if tag not in BLOCKS:
+                continue
+            if not ends:
+                inside.append(tag)
+                continue
+            if tag in inside:
+                while inside.pop() != tag:
+                    pass
+                continue
+            if all(elements[i].tag != tag for i in stack):
+                continue
+            hidden = ""  # its end tag is missing: it ends with the block around it
         if tag in _SKIPPED:
-            if not ends and not found[3].endswith("/"):
-                if tag in _RAW:
-                    stop = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, position)
-                    position = stop.end() if stop else len(html)
-                else:
-                    hidden, hidden_depth = tag, 1
+            if opens:
+                hidden, hidden_depth = tag, 1
+                inside.clear()
         elif tag == "a":
             in_link = 0 if ends else 1
         elif tag == "br":

@@ -86,6 +86,22 @@ def test_blocks_of_broken_markup():
     assert parse("").blocks == []
 
 
+@pytest.mark.parametrize(
+    "html, expected",
+    [
+        ("<head><title>t</title><meta name=a><body><p>a</p>", ["a"]),
+        ("<head><title>t</title><link rel=b><p>a</p>", ["a"]),
+        ("<head><script>if (i<n) x = '</script></head><body><p>it's a</p>", ["it's a"]),
+        ("<div><button>b<p>c</p></div><p>a</p>", ["a"]),
+        ("<ul><li><select><option>b</ul><p>a</p>", ["a"]),
+        ("<div><svg><style>g>a{b:'}</style><text>b</text></div><p>a</p>", ["a"]),
+        ("<div><button><div>b</div>c</button>a</div>", ["a"]),
+    ],
+)
+def test_missing_end_tags_of_hidden_elements(html, expected):
+    assert [text for _, text in parse(html).blocks] == expected
+
+
 def test_main_text_in_another_layout(spark, sf001):
     trees = main_text.fit_trees(spark.read.parquet(f"{sf001}/pages.parquet"))
     prose = [f"Paragraph {i} of the story, long enough to be read as text of the page. " * 3 for i in range(4)]
