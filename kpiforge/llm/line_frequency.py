@@ -1,4 +1,4 @@
-"""Removal of lines that a site repeats across its pages, with DataFrame functions only."""
+"""Removal of lines that a site repeats across its pages."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiforge.llm.jaccard_join import near_duplicates
 from kpiforge.session import job_folder
 
 # A line is boilerplate if it is on this share of its host's different pages, and on so many.
@@ -17,13 +18,18 @@ LEAST_PAGES = 5
 def boilerplate_lines(pages: DataFrame, host: str, ratio: float, least_pages: int) -> DataFrame:
     """Per host, the 64-bit hashes of its boilerplate lines: (host, lines).
 
-    Pages with equal texts count once, so a copied page doesn't make its own lines boilerplate.
-    A host has at most (mean lines per page) / ratio such lines, whatever its size.
+    Copies and near duplicates count as one page, so a page that is copied and edited doesn't make
+    its own lines boilerplate. A host has at most (mean lines per group of copies) / ratio such lines.
     """
+    spark = pages.sparkSession
     seen = pages.select(F.col(host).alias("host"), F.xxhash64("text").alias("page"), "text").filter("text IS NOT NULL")
-    totals = seen.groupBy("host").agg(F.countDistinct("page").alias("total"))
+    groups = near_duplicates(seen.select(F.col("page").alias("doc_id"), "text"))
+    groups.select(F.col("doc_id").alias("page"), F.col("component_id").alias("copies")).distinct().write.parquet(folder := job_folder(spark, "page-copies"))
+    copies = spark.read.schema("page long, copies long").parquet(folder)
+    totals = seen.select("host", "page").distinct().join(copies, "page").groupBy("host").agg(F.countDistinct("copies").alias("total"))
     distinct = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(x)))
-    lines = seen.select("host", "page", F.explode(distinct).alias("line")).groupBy("host", "line").agg(F.countDistinct("page").alias("found"))
+    lines = seen.select("host", "page", F.explode(distinct).alias("line")).distinct().join(copies, "page")
+    lines = lines.groupBy("host", "line").agg(F.countDistinct("copies").alias("found"))
     often = lines.filter(F.col("found") >= least_pages).alias("l").join(totals.alias("t"), F.col("l.host").eqNullSafe(F.col("t.host")))
     return often.filter(F.col("found") >= ratio * F.col("total")).groupBy("l.host").agg(F.collect_list("line").alias("lines"))
 

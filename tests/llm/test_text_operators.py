@@ -42,6 +42,17 @@ def test_boilerplate_equals_a_count_by_hand(spark):
     assert got == expected
 
 
+def test_lines_of_near_copies_stay(spark):
+    def line(page, k):
+        return " ".join(f"w{page}x{k}x{i}" for i in range(20))
+
+    pages = [(i, "a", "\n".join(["menu", *(line(i, k) for k in range(8))])) for i in range(40)]
+    # A third of the pages are one page with a word changed in one of its lines.
+    pages += [(100 + i, "a", "\n".join(["menu", *(line(99, k) + (f" edit{i}" if k == i % 8 else "") for k in range(8))])) for i in range(20)]
+    got = {r.doc_id: r.text for r in line_frequency.drop_boilerplate(spark.createDataFrame(pages, "doc_id long, source string, text string")).collect()}
+    assert got == {i: text.removeprefix("menu\n") for i, _, text in pages}
+
+
 def test_languages_of_held_out_texts(spark, sf001):
     rows = language_id.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
     held_out = rows.filter("held_out").collect()
