@@ -22,6 +22,7 @@ TABLES = (
     "orders",
     "part",
     "lineitem",
+    "embeddings",
 )
 
 
