@@ -127,9 +127,12 @@ def load_shoppers(spark: SparkSession, folder: str, out: str | None = None) -> D
 
 def load_site_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Ingest the click stream: repeats dropped, event_date added, written partitioned
-    by event_date. A rerun replaces the partitions of the dates it writes."""
+    by event_date.
+
+    Without ``out`` each run writes a folder of its own. A rerun into the same ``out`` replaces the
+    partitions of the dates it writes and keeps other dates, so a table can be loaded in parts."""
     e = one_per_key(read_declared(spark, folder, "site_events"), "id").withColumn("event_date", F.to_date("created_at"))
-    target = out or job_folder(spark, "load_site_events", "latest")
+    target = out or job_folder(spark, "load_site_events")
     # Rows of a date are brought together first, so that not every task writes a file per date.
     (
         e.hint("rebalance", F.col("event_date"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,18 @@ class ExportMismatch(RuntimeError):
     """The files read back do not hold the rows that were written."""
 
 
+_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def read_export(spark: SparkSession, path: str, schema: T.StructType, rows: int) -> DataFrame:
+    """Read an exported CSV folder back; fails unless it holds exactly ``rows`` rows."""
+    written = spark.read.schema(schema).options(header=True, **_SPACES).csv(path)
+    got = written.count()
+    if got != rows:
+        raise ExportMismatch(f"{path}: wrote {rows} rows, read back {got}")
+    return written
+
+
 def write_csv_sorted(df: DataFrame, path: str, order: list[Column | str]) -> DataFrame:
     """Write ``df`` sorted by ``order`` as a CSV folder with a header row and read it back.
 
@@ -31,17 +43,8 @@ def write_csv_sorted(df: DataFrame, path: str, order: list[Column | str]) -> Dat
     """
     schema = df.schema
     rows = Observation()
-    sorted_text = df.observe(rows, F.count(F.lit(1)).alias("n")).orderBy(*order).select(
-        *[_plain_text(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields]
-    )
-    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    sorted_text.write.mode("overwrite").options(header=True, **spaces).csv(path)
-    spark = df.sparkSession
-    written = spark.read.schema(schema).options(header=True, **spaces).csv(path)
-    expected = rows.get["n"]
-    got = written.count()
-    # The sort samples its input first, so the rows may have been observed more than once.
-    if got != expected and (got == 0 or expected % got):
-        raise ExportMismatch(f"{path}: wrote {expected} rows, read back {got}")
-    return written.orderBy(*order)
-
+    # Counted after the sort, which reads its input twice, so that each row counts once.
+    counted = df.orderBy(*order).observe(rows, F.count(F.lit(1)).alias("n"))
+    sorted_text = counted.select(*[_plain_text(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+    sorted_text.write.mode("overwrite").options(header=True, **_SPACES).csv(path)
+    return read_export(df.sparkSession, path, schema, rows.get["n"]).orderBy(*order)

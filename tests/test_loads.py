@@ -44,3 +44,12 @@ def test_wrong_type_fails_the_load(spark, tmp_path):
     bad.write.parquet(str(folder / "shop_orders.parquet"))
     with pytest.raises(SchemaMismatch):
         loads.load_shop_orders(spark, str(folder), str(tmp_path / "out"))
+
+
+def test_a_load_of_another_table_starts_afresh(spark, odd, tmp_path):
+    events = spark.read.parquet(odd + "/site_events.parquet")
+    first, last = (events.filter(f"id = {i}") for i in events.selectExpr("min(id)", "max(id)").first())
+    for name, rows in (("a", first.unionByName(last)), ("b", last)):
+        rows.write.parquet(str(tmp_path / name / "site_events.parquet"))
+    assert loads.load_site_events(spark, str(tmp_path / "a")).count() == 2
+    assert [r.id for r in loads.load_site_events(spark, str(tmp_path / "b")).collect()] == [r.id for r in last.distinct().collect()]

@@ -1,13 +1,13 @@
+import pytest
 from helpers import assert_same_rows
 
 from kpiforge.plans import sales
+from kpiforge.sources.sinks import ExportMismatch, read_export, write_csv_sorted
 
 
 def test_category_kpis_matches_sql(spark, sf001):
     assert_same_rows(sales.category_kpis(spark, sf001), sf001, sales.CATEGORY_KPIS_SQL)
 
-import pytest
-
 
 CASES = [
     (sales.category_kpis, sales.CATEGORY_KPIS_SQL),
@@ -46,3 +46,16 @@ def test_export_sorted_and_rerun_replaces(spark, odd, tmp_path):
     import re
 
     assert not re.search(r"\d[eE][+-]?\d", text)
+
+
+def test_export_with_a_missing_file_is_noticed(spark, tmp_path):
+    import os
+
+    rows = spark.range(1000).selectExpr("id", "id % 7 AS n")
+    path = str(tmp_path / "rows")
+    assert [r.id for r in write_csv_sorted(rows, path, ["id"]).collect()] == list(range(1000))
+    parts = sorted(f for f in os.listdir(path) if f.startswith("part-"))
+    assert len(parts) > 1
+    os.remove(os.path.join(path, parts[0]))
+    with pytest.raises(ExportMismatch):
+        read_export(spark, path, rows.schema, 1000)
