@@ -7,12 +7,19 @@ window is partitioned by visitor, so one task holds one visitor's clicks at a ti
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions.dates import micros_between
 
 
+def viewed_product(uri: Column | str) -> Column:
+    """The product id of a product page, ``/product/<digits>`` before any '?'; NULL for other pages and
+    for numbers beyond 64 bits, which name no product."""
+    path = F.split(uri, r"\?", 2).getItem(0)
+    return F.regexp_extract(path, r"^/product/([0-9]+)$", 1).try_cast("long")
+
+
 def gap_sessions(events: DataFrame, key: str, time: str, tie: str, gap_seconds: int) -> DataFrame:
     """Number the visits of each ``key``: a new visit starts when more than
     ``gap_seconds`` passed since the key's previous event (ordered by ``time``, then

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kpiforge.functions.dates import micros_between, month_key
 from kpiforge.functions.numbers import percent_value
 from kpiforge.operators.cleaning import one_per_key
-from kpiforge.operators.sessions import gap_sessions
+from kpiforge.operators.sessions import gap_sessions, viewed_product
 from kpiforge.plans import sqltext as q
 from kpiforge.sources.tables import read_table
 
@@ -162,11 +162,8 @@ def product_page_views(spark: SparkSession, folder: str) -> DataFrame:
     with a full outer join of the two small aggregates.
     """
     e = _events(spark, folder, "created_at", "event_type", "uri").filter(F.col("event_type") == "product")
-    path = F.split("uri", r"\?", 2).getItem(0)
-    # Numbers beyond 64 bits name no product.
-    pid = F.regexp_extract(path, r"^/product/([0-9]+)$", 1).try_cast("long")
     views = (
-        e.withColumn("pid", pid)
+        e.withColumn("pid", viewed_product("uri"))
         .filter(F.col("pid").isNotNull())
         .groupBy(F.col("pid").alias("product_id"), month_key("created_at").alias("Month"))
         .agg(F.count(F.lit(1)).alias("views"))

@@ -16,12 +16,21 @@ def run_until_caught_up(
     """Process all currently available input in micro-batches, then stop.
 
     ``handle_batch(batch, epoch)`` must be idempotent: after a failure Spark replays
-    the last uncommitted batch from ``checkpoint``.
+    the last uncommitted batch from ``checkpoint``. It may read the batch several times; the batch
+    is computed once.
     """
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        batch.persist()
+        try:
+            handle_batch(batch, epoch)
+        finally:
+            batch.unpersist()
+
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(handle_batch)
+        .foreachBatch(handle)
         .trigger(availableNow=True)
         .start()
     )
