@@ -41,3 +41,16 @@ def latest_before(rows: DataFrame, history: DataFrame, key: str, time: str, tie:
     joined = today.select("key", "day", "row", "today").join(before, ["key", "day"], "left")
     matched = joined.select("row.*", F.coalesce("today", "before").alias(name))
     return matched.unionByName(rows.filter(~placed), allowMissingColumns=True)
+
+
+def with_next(rows: DataFrame, key: str, time: str, tie: str, values: list[str], name: str = "next") -> DataFrame:
+    """Every row with the next one of the same ``key`` by ``time``, ties by ``tie``: a struct of ``values``, NULL
+    after the last. ``key`` and ``time`` must not be NULL, and ``tie`` must tell a key's rows apart."""
+    found = F.struct(*values)
+    dated = rows.withColumn("_day", F.to_date(time))
+    within_day = Window.partitionBy(key, "_day").orderBy(time, tie)
+    today = dated.withColumn(name, F.lead(found).over(within_day))
+    days = dated.groupBy(key, "_day").agg(F.min(F.struct(F.col(time).alias("at"), F.col(tie).alias("tie"), found.alias("row"))).alias("first"))
+    later = days.withColumn("_later", F.lead("first").over(Window.partitionBy(key).orderBy("_day"))).select(key, "_day", "_later.row")
+    joined = today.join(later, [key, "_day"])
+    return joined.select(*rows.columns, F.coalesce(name, "row").alias(name))
