@@ -37,7 +37,7 @@ def test_boilerplate_equals_a_count_by_hand(spark):
         texts = {t for _, h, t in pages if h == host and t is not None}
         found = Counter(line for t in texts for line in set(t.split("\n")))
         lines = (text or "").split("\n")
-        kept = [x for x in lines if not x.strip() or found[x] < max(5, 0.5 * len(texts))]
+        kept = [x for x in lines if not x.strip() or found[x] < max(2, 0.5 * len(texts))]
         expected[i] = (None if text is None else "\n".join(kept), len(lines) - len(kept))
     assert got == expected
 
@@ -53,6 +53,16 @@ def test_lines_of_near_copies_stay(spark):
     assert got == {i: text.removeprefix("menu\n") for i, _, text in pages}
 
 
+def test_lines_of_white_space_stay_and_column_names_may_clash(spark):
+    # Made-up pages: two of three share lines, one of them of white space only.
+    pages = [(1, "a", "top\n\t\r\nx y", 7), (2, "a", "top\n\t\r\nz", 8), (3, "a", "w", 9)]
+    table = spark.createDataFrame(pages, "lines long, host string, text string, kept long")
+    got = line_frequency.drop_boilerplate(table, "host")
+    assert got.columns == ["lines", "host", "text", "kept", "n_dropped"]
+    assert sorted(map(tuple, got.collect())) == [(1, "a", "\t\r\nx y", 7, 1), (2, "a", "\t\r\nz", 8, 1), (3, "a", "w", 9, 0)]
+    assert line_frequency.drop_boilerplate(table.limit(0), "host").count() == 0
+
+
 def test_languages_of_held_out_texts(spark, sf001):
     rows = language_id.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
     held_out = rows.filter("held_out").collect()
