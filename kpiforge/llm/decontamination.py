@@ -109,8 +109,9 @@ def _search(item_ids: list[str], passages: Passages, batches: Iterator[pa.Record
                     spans[doc][-1]["end"] = max(spans[doc][-1]["end"], begin + size)
                 else:
                     spans[doc].append({"start": begin, "end": begin + size})
-            for doc, item in sorted(set(zip(owner[starts].tolist(), items.tolist(), strict=True))):
-                names[doc].append(item_ids[item])
+            # Several texts may have one item id.
+            for doc, name in sorted({(doc, item_ids[item]) for doc, item in zip(owner[starts].tolist(), items.tolist(), strict=True)}):
+                names[doc].append(name)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("row").slice(words.first, n),

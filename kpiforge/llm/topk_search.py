@@ -77,7 +77,8 @@ def _score(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             rows, components, weights = (np.frombuffer(read[n], t) for n, t in (("rows", "<i4"), ("components", "<i4"), ("weights", "<i8")))
             order = np.argsort(components, kind="stable")
             terms, starts = np.unique(components[order], return_index=True)
-            postings = dict(zip(terms.tolist(), zip(np.split(rows[order], starts[1:]), np.split(weights[order], starts[1:]), strict=True), strict=True))
+            ends = np.append(starts[1:], len(order))
+            postings = {term: (rows[order[a:b]], weights[order[a:b]]) for term, a, b in zip(terms.tolist(), starts, ends[: len(terms)], strict=True)}
             q_rows, q_components, q_weights = (np.frombuffer(read[n], t) for n, t in (("q_rows", "<i4"), ("q_components", "<i4"), ("q_weights", "<i8")))
             bounds = np.searchsorted(q_rows, np.arange(len(q_ids) + 1))
             found = []
@@ -109,7 +110,7 @@ def top_neighbours(vectors: DataFrame, is_query: str, k: int = NEIGHBOURS) -> Da
     numbered = usable.select("vec_id", F.col("weights").cast("array<long>").alias("weights"), F.expr(is_query).alias("asks"))
     candidates = numbered.drop("asks").mapInArrow(partial(_blocks, CANDIDATE_ROWS), schema)
     queries = numbered.filter("asks").drop("asks").mapInArrow(partial(_blocks, QUERY_ROWS), schema).toDF("q_ids", "q_rows", "q_components", "q_weights")
-    lanes = vectors.sparkSession.sparkContext.defaultParallelism * 4
+    lanes = 1 + numbered.count() // CANDIDATE_ROWS
     dealt = candidates.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)))
     copies = queries.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1).cast("long"))))
     found = dealt.join(copies, "lane").drop("lane").mapInArrow(partial(_score, k), "query_id long, vec_id long, score long")

@@ -71,3 +71,9 @@ def test_no_rows(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert find_passages(none, items).collect() == []
     assert find_passages(spark.createDataFrame(DOCUMENTS[:1], "doc_id long, text string"), items).first()["items"] == []
+
+
+def test_two_texts_with_one_item_id_count_once(spark):
+    documents = spark.createDataFrame([(1, " ".join(f"w{k}" for k in range(40)))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(f"w{k}" for k in range(12))), (7, " ".join(f"w{k}" for k in range(20, 33)))], "item_id long, text string")
+    assert find_passages(documents, items).first()["items"] == ["7"]

@@ -86,6 +86,13 @@ def test_repeated_commits_and_deletions(spark, tmp_path):
     assert [r.source for r in rollup.totals().collect()] == ["a"]
 
 
+def test_neighbours_of_zero_vectors(spark):
+    vectors = spark.createDataFrame([(i, [0, 0]) for i in range(4)], "vec_id long, weights array<long>")
+    got = topk_search.top_neighbours(vectors, "vec_id = 2", 2).collect()
+    assert sorted(map(tuple, got)) == [(2, 1, 0, 0), (2, 2, 1, 0)]
+    assert topk_search.top_neighbours(vectors.limit(0), "vec_id = 2").count() == 0
+
+
 def test_neighbours_equal_all_inner_products(spark, monkeypatch):
     monkeypatch.setattr(topk_search, "CANDIDATE_ROWS", 16)
     dice = np.random.default_rng(5)
