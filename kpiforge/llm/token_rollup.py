@@ -2,6 +2,7 @@
 
 The totals are sums, so a batch of changes is folded into one small partial total and stored under
 the batch's name. Committing the same batch again replaces its partial total and changes nothing.
+A commit only adds files, so one that is stopped half-way leaves the earlier totals as they were.
 """
 
 from __future__ import annotations
@@ -16,10 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.session import job_folder
+from kpiforge.sources.keyed import merge_into, read_keyed
 
 KEYS = ("source", "lang", "tokenizer")
 SUMS = ("documents", "characters", "tokens")
-_STORED = "source string, lang string, tokenizer string, documents long, characters long, tokens long, batch string"
+_STORED = "source string, lang string, tokenizer string, documents long, characters long, tokens long, batch string, settled boolean"
+
+_SETTLED = ""  # stands for all settled batches
 
 # Tokenizer version: file of token ranks in the tokenizers' folder.
 TOKENIZERS = {"byte_bpe_50k": "byte_bpe_50k.tiktoken"}
@@ -64,24 +68,51 @@ def token_changes(rows: DataFrame, sign: int, tokenizer_dir: str | None = None,
 
 
 class TokenRollup:
-    """A rollup stored as one partial total per committed batch in a shared folder."""
+    """A rollup stored as partial totals of its batches in a shared folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
+    def _stored(self) -> DataFrame:
+        return read_keyed(self.spark, self.folder, _STORED)
+
+    def _replace(self, totals: DataFrame) -> None:
+        merge_into(self.spark, self.folder, totals, ["batch"], replace_groups=True)
+
+    def _marks(self, batches: DataFrame, settled: bool) -> DataFrame:
+        """A row without documents per batch, so that a batch without changes is known too."""
+        keys = [F.lit(None).cast("string").alias(k) for k in KEYS]
+        return batches.select(*keys, *(F.lit(0).cast("long").alias(c) for c in SUMS), "batch", F.lit(settled).alias("settled"))
+
     def commit(self, batch: str, changes: DataFrame) -> None:
-        """Fold the signed ``changes`` into the partial total of ``batch``.
+        """Fold the signed ``changes`` into the partial total of ``batch``, any name but an empty one.
 
         A batch that failed half-way or is delivered again may be committed again: its total is
-        replaced as a whole. The changes must then be all of the batch's.
+        replaced as a whole. The changes must then be all of the batch's. A settled batch stays
+        as it is.
+        """
+        if batch == _SETTLED:
+            raise ValueError("A batch needs a name")
+        if not self._stored().filter((F.col("batch") == batch) & F.col("settled")).isEmpty():
+            return
+        name = self.spark.range(1).select(F.lit(batch).alias("batch"))
+        total = changes.groupBy(*KEYS).agg(*(F.sum(c).alias(c) for c in SUMS))
+        self._replace(total.withColumn("batch", F.lit(batch)).withColumn("settled", F.lit(False)).unionByName(self._marks(name, False)))
+
+    def settle(self) -> None:
+        """Add up all batches into one total; of each batch only its name remains.
+
+        Do this now and then, for batches that won't change any more: the cost of reading the
+        totals then follows the number of groups, not the number of batches.
         """
-        partial_total = changes.groupBy(*KEYS).agg(*(F.sum(c).alias(c) for c in SUMS))
-        partial_total.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.folder, f"batch={batch}"))
+        stored = self._stored()
+        total = stored.groupBy(*KEYS).agg(*(F.sum(c).alias(c) for c in SUMS))
+        names = stored.filter(F.col("batch") != _SETTLED).select("batch").distinct()
+        self._replace(total.withColumn("batch", F.lit(_SETTLED)).withColumn("settled", F.lit(True)).unionByName(self._marks(names, True)))
 
     def totals(self) -> DataFrame:
         """Current totals. Groups whose documents have all been deleted are left out."""
-        stored = self.spark.read.schema(_STORED).parquet(self.folder)
-        return stored.groupBy(*KEYS).agg(*(F.sum(c).alias(c) for c in SUMS)).filter(" OR ".join(f"{c} <> 0" for c in SUMS))
+        return self._stored().groupBy(*KEYS).agg(*(F.sum(c).alias(c) for c in SUMS)).filter(" OR ".join(f"{c} <> 0" for c in SUMS))
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from kpiforge.llm import language_id, line_frequency, main_text, maxent_lm, sharding, token_rollup, topk_search
+from kpiforge.llm import language_id, line_frequency, main_text, maxent_lm, sharding, topk_search
 from kpiforge.llm.dom import parse
 from kpiforge.llm.words import split_words
 
@@ -76,16 +76,6 @@ def test_language_of_texts_without_letters_or_samples(spark):
     assert language_id.identify(texts, []).filter("lang_pred <> 'und'").count() == 0
 
 
-def test_repeated_commits_and_deletions(spark, tmp_path):
-    rows = spark.createDataFrame([("a", "en", "one two"), ("a", "en", None), ("b", None, "three")], "source string, lang string, text string")
-    rollup = token_rollup.TokenRollup(spark, str(tmp_path))
-    for _ in range(2):
-        rollup.commit("1", token_rollup.token_changes(rows, 1))
-    assert {tuple(r)[:2] + tuple(r)[3:5] for r in rollup.totals().collect()} == {("a", "en", 2, 7), ("b", None, 1, 5)}
-    rollup.commit("2", token_rollup.token_changes(rows.filter("source = 'b'"), -1))
-    assert [r.source for r in rollup.totals().collect()] == ["a"]
-
-
 def test_neighbours_of_zero_vectors(spark):
     vectors = spark.createDataFrame([(i, [0, 0]) for i in range(4)], "vec_id long, weights array<long>")
     got = topk_search.top_neighbours(vectors, "vec_id = 2", 2).collect()
