@@ -15,11 +15,11 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.functions.dates import micros_between
+from kpiforge.operators.logistic import logistic_probability
 from kpiforge.plans.shoppers import shopper_orders_with_revenue
 from kpiforge.session import checkpoint_root
 from kpiforge.sources.tables import read_table
@@ -97,8 +97,7 @@ def fit_churn(train: DataFrame) -> PipelineModel:
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Features with the model's probability of the churn label."""
-    out = model.transform(features)
-    return out.select("user_id", *FEATURES, vector_to_array("probability")[1].alias("churn_probability"))
+    return features.select("user_id", *FEATURES, logistic_probability(model, FEATURES).alias("churn_probability"))
 
 
 def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,13 +13,13 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions.dates import micros_between, month_number
 from kpiforge.operators.cleaning import one_per_key, strip_space
 from kpiforge.operators.joins import catalog
+from kpiforge.operators.logistic import logistic_probability
 from kpiforge.session import checkpoint_root
 from kpiforge.sources.tables import read_table
 
@@ -91,7 +91,7 @@ def fit_return_risk(known: DataFrame) -> PipelineModel:
 
 
 def score_lines(model: PipelineModel, features: DataFrame) -> DataFrame:
-    return model.transform(features).select("id", "created_at", vector_to_array("probability")[1].alias("return_probability"))
+    return features.select("id", "created_at", logistic_probability(model, FEATURES).alias("return_probability"))
 
 
 def known_and_new(features: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame]:

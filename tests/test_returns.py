@@ -4,6 +4,7 @@ import random
 
 import pytest
 from helpers import data_root
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from kpiforge.plans import returns as r
@@ -66,3 +67,13 @@ def test_scores_every_new_line_once(spark, odd):
     got = r.return_risk_model(spark, odd).collect()
     assert len(got) == len({x.id for x in got}) > 0
     assert all(0 <= x.return_probability <= 1 for x in got)
+
+
+def test_scores_after_an_observation_in_the_session(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    known, new = r.known_and_new(made_up_lines(spark).cache(), dt.datetime(2025, 9, 7))
+    model = r.fit_return_risk(known)
+    assert seen.get == {"n": 3}
+    assert r.score_lines(model, new).count() == new.count() > 0
+    assert all(0 < x.return_probability < 1 for x in r.score_lines(model, new).collect())
