@@ -69,6 +69,10 @@ def _changes(spark: SparkSession, path: str, base: Row) -> DataFrame | None:
         return None
 
 
+def _versions(changes: DataFrame | None) -> set[int]:
+    return {int(v) for f in (changes.inputFiles() if changes is not None else []) for v in re.findall(rf"/{VERSION}=(\d+)/", f)}
+
+
 def _bucket_of(columns: list[str]) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(BUCKETS)).cast("int")
 
@@ -86,8 +90,11 @@ def _current(spark: SparkSession, path: str, base: Row, groups: DataFrame | None
 
     changes, rows = _changes(spark, path, base), None
     if changes is not None:
-        newest = F.rank().over(Window.partitionBy(*base.keys).orderBy(F.desc(VERSION)))
-        rows = wanted(changes.withColumn("_place", newest).filter(f"_place = 1 AND NOT {GONE}").drop("_place", GONE, VERSION))
+        latest = changes
+        if len(_versions(changes)) > 1:
+            newest = F.rank().over(Window.partitionBy(*base.keys).orderBy(F.desc(VERSION)))
+            latest = changes.withColumn("_place", newest).filter("_place = 1").drop("_place")
+        rows = wanted(latest.filter(f"NOT {GONE}").drop(GONE, VERSION))
     if base.number:
         stored = spark.read.parquet(_folder(path, base, "rows"))
         if groups is not None:
@@ -149,7 +156,7 @@ def merge_into(
         rows = rows.unionByName(gone.select(*keys).distinct().withColumn(GONE, F.lit(True)), allowMissingColumns=True)
     base = _base(spark, path) or _start_base(spark, path, 0, keys, bucket_by or keys)
     changes = _changes(spark, path, base)
-    versions = {int(v) for f in (changes.inputFiles() if changes is not None else []) for v in re.findall(rf"/{VERSION}=(\d+)/", f)}
+    versions = _versions(changes)
     version = max(versions, default=base.number) + 1
     rows.write.mode("overwrite").parquet(os.path.join(_folder(path, base, "changes"), f"{VERSION}={version}"))
     if len(versions) + 1 >= COMPACT_AFTER:

@@ -132,15 +132,16 @@ def read_declared(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return check_schema(spark.read.parquet(table_path(folder, name)), name)
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Read raw table ``name`` from ``folder`` as a stream of its Parquet files.
 
     The table may be one file or a folder of part files; new part files are picked up by
-    later triggers. The declared schema is used, so no file is sampled to infer it.
+    later triggers. All files that have arrived form one micro-batch, so catching up costs what the rows
+    cost however many files they came in; ``files_per_trigger`` makes smaller batches. The declared schema
+    is used, so no file is sampled to infer it.
     """
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        # As a pattern, the path may name a file as well as a folder.
-        .parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
-    )
+    stream = spark.readStream.schema(SCHEMAS[name])
+    if files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    # As a pattern, the path may name a file as well as a folder.
+    return stream.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")

@@ -1,6 +1,11 @@
+import datetime as dt
+from decimal import Decimal
+
 from helpers import assert_same_rows
 
-from kpiforge.streaming import clicks, lines
+from kpiforge.sources.tables import SCHEMAS
+from kpiforge.streaming import carts, clicks, lines
+
 
 def test_line_upsert_lands_one_row_per_id(spark, odd, tmp_path):
     assert_same_rows(lines.streaming_line_upsert(spark, odd, str(tmp_path / "u")), odd, lines.STREAMING_LINE_UPSERT_SQL)
@@ -25,8 +30,6 @@ def test_funnel_counts(spark, odd, tmp_path):
 
 
 def test_exact_gap_continues_a_session(spark):
-    import datetime as dt
-
     t0 = dt.datetime(2024, 5, 1, 10, 0, 0)
     # Made-up clicks: one session with gaps of exactly 30 minutes, then 30 minutes and 1 microsecond.
     rows = [
@@ -40,3 +43,25 @@ def test_exact_gap_continues_a_session(spark):
         (t0, t0 + dt.timedelta(minutes=60), 2, False),
         (t0 + dt.timedelta(minutes=60, microseconds=1), t0 + dt.timedelta(minutes=90, microseconds=1), 1, True),
     ]
+
+
+def arrive(spark, folder, name, rows):
+    """Add one file per row to a table."""
+    columns = SCHEMAS[name]
+    filled = [tuple(row.get(c) for c in columns.fieldNames()) for row in rows]
+    for row in filled:
+        spark.createDataFrame([row], columns).coalesce(1).write.mode("append").parquet(str(folder / f"{name}.parquet"))
+
+
+def batches(checkpoint):
+    return len([f for f in (checkpoint / "commits").iterdir() if f.name.isdigit()])
+
+
+def test_waiting_clicks_are_one_batch(spark, tmp_path):
+    # Made-up clicks of one session, one per file.
+    clicked = [{"id": n, "session_id": "s", "created_at": dt.datetime(2024, 5, 1, 9, n), "event_type": "home"} for n in range(4)]
+    arrive(spark, tmp_path / "in", "site_events", clicked)
+    for job, column in ((clicks.streaming_session_windows, "events"), (clicks.streaming_funnel_counts, "events"), (carts.streaming_abandoned_carts, "user_id")):
+        rows = job(spark, str(tmp_path / "in"), str(tmp_path / job.__name__)).select(column).collect()
+        assert [tuple(r) for r in rows] == ([] if column == "user_id" else [(4,)])
+        assert batches(tmp_path / job.__name__ / "_checkpoint") == 1
