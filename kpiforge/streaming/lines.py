@@ -4,8 +4,9 @@ hourly revenue, all kept current across restarts."""
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,7 +14,7 @@ from kpiforge.functions.dates import month_key
 from kpiforge.functions.numbers import money
 from kpiforge.operators.joins import catalog
 from kpiforge.session import job_folder
-from kpiforge.sources.keyed import merge_into, read_keyed
+from kpiforge.sources.keyed import merge_into, read_groups, read_keyed
 from kpiforge.sources.tables import SCHEMAS, read_table, stream_table
 from kpiforge.streaming.runner import run_until_caught_up
 
@@ -40,6 +41,27 @@ def streaming_line_upsert(spark: SparkSession, folder: str, out: str | None = No
     return read_keyed(spark, table, SCHEMAS["order_items"]).select(*SCHEMAS["order_items"].fieldNames())
 
 
+def keep_totals(
+    spark: SparkSession, lines: DataFrame, base: str, period: Column, keys: list[str], totals: Callable[[DataFrame], DataFrame]
+) -> str:
+    """Keep ``totals`` of the line stream up to date in a table with ``keys``; returns the table's path.
+
+    Each batch is landed, one row per line id, and ``totals`` are computed again from the landed lines of the
+    periods that it touches (they have a column ``period``). So no line counts twice however late it is
+    repeated, a batch that is applied again changes nothing, and no ids are held in memory between batches.
+    """
+    landed, table = os.path.join(base, "lines"), os.path.join(base, "totals")
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        dated = batch.filter(F.col("created_at").isNotNull()).withColumn("period", period)
+        merge_into(spark, landed, dated, ["id"], bucket_by=["period"])
+        touched = read_groups(spark, landed, dated.schema, dated.select("period"), ["period"])
+        merge_into(spark, table, totals(touched), keys)
+
+    run_until_caught_up(lines, os.path.join(base, "_landed"), handle)
+    return table
+
+
 KPI_TABLE = T.StructType(
     [
         T.StructField("Month", T.StringType()),
@@ -53,27 +75,19 @@ KPI_TABLE = T.StructType(
 def streaming_category_kpis(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Monthly category revenue and lines maintained from the order line stream.
 
-    Plan: the stream is de-duplicated by line id (state keyed by id, so a repeat
-    never counts twice however late it arrives), joined to the product catalog (a
-    static, broadcast side) and aggregated per month and category with Spark's
-    stateful aggregation. In update mode each micro-batch emits the changed
-    month-category totals, which are upserted into a keyed table.
+    A month's landed lines are joined to the product catalog (a static, broadcast side) and aggregated
+    per category whenever a batch touches the month (see :func:`keep_totals`).
     """
     base = out or job_folder(spark, "streaming_category_kpis")
-    table, checkpoint = os.path.join(base, "kpis"), os.path.join(base, "_checkpoint")
     products = catalog(read_table(spark, folder, "products"), "category")
+
+    def totals(lines: DataFrame) -> DataFrame:
+        grouped = lines.join(products, "product_id").groupBy(F.col("period").alias("Month"), F.col("category").alias("Product_category"))
+        return grouped.agg(F.sum("sale_price").cast("decimal(28,4)").alias("tpv"), F.count(F.lit(1)).alias("TPO"))
+
     for _ in range(2):
         lines = stream_table(spark, folder, "order_items").select("id", "product_id", "created_at", "sale_price")
-        agg = (
-            lines.dropDuplicates(["id"])
-            .filter(F.col("created_at").isNotNull())
-            .join(products, "product_id")
-            .groupBy(month_key("created_at").alias("Month"), F.col("category").alias("Product_category"))
-            .agg(F.sum("sale_price").cast("decimal(28,4)").alias("tpv"), F.count(F.lit(1)).alias("TPO"))
-        )
-        run_until_caught_up(
-            agg, checkpoint, lambda batch, epoch: merge_into(spark, table, batch, ["Month", "Product_category"]), "update"
-        )
+        table = keep_totals(spark, lines, base, month_key("created_at"), ["Month", "Product_category"], totals)
     kpis = read_keyed(spark, table, KPI_TABLE)
     return kpis.select("Month", "Product_category", money("tpv").alias("TPV"), "TPO")
 

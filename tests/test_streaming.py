@@ -57,6 +57,11 @@ def batches(checkpoint):
     return len([f for f in (checkpoint / "commits").iterdir() if f.name.isdigit()])
 
 
+def line(number, hour, price):
+    # A made-up line of one day.
+    return {"id": number, "product_id": 1, "created_at": dt.datetime(2024, 5, 1, hour, 5), "sale_price": Decimal(price)}
+
+
 def test_waiting_clicks_are_one_batch(spark, tmp_path):
     # Made-up clicks of one session, one per file.
     clicked = [{"id": n, "session_id": "s", "created_at": dt.datetime(2024, 5, 1, 9, n), "event_type": "home"} for n in range(4)]
@@ -65,3 +70,16 @@ def test_waiting_clicks_are_one_batch(spark, tmp_path):
         rows = job(spark, str(tmp_path / "in"), str(tmp_path / job.__name__)).select(column).collect()
         assert [tuple(r) for r in rows] == ([] if column == "user_id" else [(4,)])
         assert batches(tmp_path / job.__name__ / "_checkpoint") == 1
+
+
+def test_months_take_waiting_files_at_once_and_late_lines_once(spark, tmp_path):
+    spark.createDataFrame([(1, "Socks")], "id long, category string").write.parquet(str(tmp_path / "in" / "products.parquet"))
+
+    def current():
+        return [tuple(r) for r in lines.streaming_category_kpis(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()]
+
+    arrive(spark, tmp_path / "in", "order_items", [line(1, 9, "2.50"), line(2, 9, "1.00"), line(3, 11, "4.00")])
+    assert current() == [("2024-05", "Socks", 7.5, 3)]
+    assert batches(tmp_path / "out" / "_landed") == 1
+    arrive(spark, tmp_path / "in", "order_items", [line(1, 9, "2.50"), line(4, 9, "3.00")])
+    assert current() == [("2024-05", "Socks", 10.5, 4)]
