@@ -102,27 +102,22 @@ HOURLY_TABLE = T.StructType(
 )
 
 
+def hourly_totals(lines: DataFrame) -> DataFrame:
+    """Lines and revenue per hour window of ``created_at``."""
+    grouped = lines.groupBy(F.window("created_at", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("lines"), F.sum("sale_price").cast("decimal(28,4)").alias("rev"))
+    return grouped.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lines", "rev")
+
+
 def streaming_hourly_revenue(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Revenue and lines per hour of line time, maintained from the order line stream.
 
-    Hour windows are a stateful aggregation over the de-duplicated stream; every
-    changed window is upserted by its start, so late lines update their hour
-    instead of being dropped.
+    The hours of a day are computed again whenever a batch touches the day (see :func:`keep_totals`), so
+    late lines update their hour instead of being dropped.
     """
     base = out or job_folder(spark, "streaming_hourly_revenue")
-    table, checkpoint = os.path.join(base, "hours"), os.path.join(base, "_checkpoint")
     for _ in range(2):
         lines = stream_table(spark, folder, "order_items").select("id", "created_at", "sale_price")
-        agg = (
-            lines.dropDuplicates(["id"])
-            .filter(F.col("created_at").isNotNull())
-            .groupBy(F.window("created_at", "1 hour").alias("w"))
-            .agg(F.count(F.lit(1)).alias("lines"), F.sum("sale_price").cast("decimal(28,4)").alias("rev"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lines", "rev")
-        )
-        run_until_caught_up(
-            agg, checkpoint, lambda batch, epoch: merge_into(spark, table, batch, ["window_start"]), "update"
-        )
+        table = keep_totals(spark, lines, base, F.to_date("created_at"), ["window_start"], hourly_totals)
     hours = read_keyed(spark, table, HOURLY_TABLE)
     return hours.select(
         "window_start", "window_end", "lines", F.coalesce(money("rev"), F.lit(0.0)).alias("revenue")

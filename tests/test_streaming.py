@@ -83,3 +83,15 @@ def test_months_take_waiting_files_at_once_and_late_lines_once(spark, tmp_path):
     assert batches(tmp_path / "out" / "_landed") == 1
     arrive(spark, tmp_path / "in", "order_items", [line(1, 9, "2.50"), line(4, 9, "3.00")])
     assert current() == [("2024-05", "Socks", 10.5, 4)]
+
+
+def test_hours_take_waiting_files_at_once_and_late_lines_once(spark, tmp_path):
+    def current():
+        rows = lines.streaming_hourly_revenue(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+        return sorted((r.window_start.hour, r.lines, r.revenue) for r in rows)
+
+    arrive(spark, tmp_path / "in", "order_items", [line(1, 9, "2.50"), line(2, 9, "1.00"), line(3, 11, "4.00")])
+    assert current() == [(9, 2, 3.5), (11, 1, 4.0)]
+    assert batches(tmp_path / "out" / "_landed") == 1
+    arrive(spark, tmp_path / "in", "order_items", [line(1, 9, "2.50"), line(4, 9, "3.00")])
+    assert current() == [(9, 3, 6.5), (11, 1, 4.0)]
