@@ -117,7 +117,7 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in split_words(batch.column("text")):
             tokens = _tokens(words)
             for distance in (1, 2):
-                together += np.bincount(tokens.endings * ENDINGS + _before(tokens.endings, tokens, distance, 0), minlength=ENDINGS * ENDINGS).astype(np.int32)
+                np.add.at(together, tokens.endings * ENDINGS + _before(tokens.endings, tokens, distance, 0), np.int32(1))
             held.append((tokens.words, tokens.endings))
             size += len(tokens.words)
             if size >= 4_000_000:
@@ -171,13 +171,18 @@ def _step(weights: np.ndarray, squares: np.ndarray, times: np.ndarray, rows: np.
     error /= error.sum(axis=1, keepdims=True)
     error[np.arange(len(right)), right] -= 1
     error *= np.float32(1 / np.sqrt(len(right)))
-    for column in rows.T.astype(np.uint16):  # 16 bits sort fastest
-        order = np.argsort(column, kind="stable")
-        ordered = column[order]
-        starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-        touched = ordered[starts].astype(np.intp)
-        times[touched] += np.diff(starts, append=len(ordered))
-        gradient = np.add.reduceat(error.take(order, axis=0), starts, axis=0)
+    pairs, places = error.view(np.complex64).ravel(), np.arange(CLASSES // 2)  # complex numbers add two classes at once
+    for column in rows.T:
+        low = column.min()
+        numbers = column - low
+        met = np.bincount(numbers)
+        own = np.flatnonzero(met)
+        touched = own + low
+        times[touched] += met[own]
+        starts = np.empty(len(met), np.intp)
+        starts[own] = np.arange(len(own)) * len(places)
+        gradient = np.zeros((len(own), CLASSES), np.float32)
+        np.add.at(gradient.view(np.complex64).ravel(), (starts[numbers][:, None] + places).ravel(), pairs)
         squares[touched] += np.einsum("ij,ij->i", gradient, gradient) / np.float32(CLASSES)
         gradient *= (np.float32(LEARNING_RATE / rows.shape[1]) / np.sqrt(squares[touched]))[:, None]
         weights[touched] -= gradient
@@ -241,7 +246,9 @@ def _score(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             for low in range(0, len(classes), 8192):
                 own = classes[low : low + 8192]
                 shares[low : low + 8192] = _log_shares(model.weights, features[low : low + 8192])[np.arange(len(own)), own]
-            at = np.minimum(np.searchsorted(model.frequent, tokens.words), max(len(model.frequent) - 1, 0))
+            order = np.argsort(tokens.words)  # neighbours are found faster one after another
+            at = np.empty(len(order), np.intp)
+            at[order] = np.minimum(np.searchsorted(model.frequent, tokens.words[order]), max(len(model.frequent) - 1, 0))
             frequent = model.frequent[at] == tokens.words if len(model.frequent) else np.zeros(len(at), bool)
             logs = np.where(frequent, np.log10(model.counts[at] + SMOOTHING), 0.0) if len(model.frequent) else np.zeros(len(at))
             rare = tokens.words[~frequent].view(np.int64)

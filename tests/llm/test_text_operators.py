@@ -2,6 +2,7 @@
 rows made up for the tests, against plain versions of the same rules."""
 
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -150,6 +151,51 @@ def test_scores_beat_word_counts_on_held_out_texts(spark, sf001):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def gradient_step_input():
+    rng = np.random.default_rng(5)
+    low = [0, 0, *(maxent_lm.BUCKETS + i * maxent_lm.ENDINGS for i in range(maxent_lm.DISTANCES))]
+    high = [maxent_lm.BUCKETS] * 2 + [start + maxent_lm.ENDINGS for start in low[2:]]
+    rows = rng.integers(low, high, (maxent_lm.STEP_WORDS, len(low))).astype(np.int32)
+    rows[::3] = rows[0]
+    weights = rng.normal(0, 0.1, (high[-1], maxent_lm.CLASSES)).astype(np.float32)
+    return weights, np.full(len(weights), 1e-2, np.float32), np.zeros(len(weights)), rows, rng.integers(0, maxent_lm.CLASSES, len(rows))
+
+
+def test_gradient_step_follows_every_row():
+    weights, squares, times, rows, right = gradient_step_input()
+    expected, met, sizes = weights.astype(float), np.zeros(len(weights)), squares.astype(float)
+    error = np.exp(sum(expected[column] for column in rows.T))
+    error = (error / error.sum(axis=1, keepdims=True) - np.eye(maxent_lm.CLASSES)[right]) / np.sqrt(len(rows))
+    for column in rows.T:
+        gradient = np.zeros_like(expected)
+        np.add.at(gradient, column, error)
+        np.add.at(met, column, 1)
+        sizes += (gradient**2).mean(axis=1)
+        expected -= maxent_lm.LEARNING_RATE / rows.shape[1] * gradient / np.sqrt(sizes)[:, None]
+    maxent_lm._step(weights, squares, times, rows, right)
+    assert (times == met).all()
+    assert np.allclose(weights, expected, atol=1e-5) and np.allclose(squares, sizes, rtol=1e-4)
+
+
+def test_gradient_step_costs_little_more_than_plain_sums():
+    weights, squares, times, rows, right = gradient_step_input()
+    error = np.ones((len(rows), maxent_lm.CLASSES), np.float32)
+
+    def plain_sums():
+        for column in rows.T.astype(np.uint16):
+            order = np.argsort(column, kind="stable")
+            starts = np.flatnonzero(np.diff(column[order], prepend=column.max() + 1))
+            np.add.reduceat(error.take(order, axis=0), starts, axis=0)
+
+    def seconds(work):
+        start = time.thread_time()
+        work()
+        return time.thread_time() - start
+
+    both = [(seconds(lambda: maxent_lm._step(weights, squares, times, rows, right)), seconds(plain_sums)) for _ in range(50)]
+    assert min(step for step, _ in both) < 1.35 * min(sums for _, sums in both)
+
+
 def test_every_training_document_shapes_the_weights(spark, tmp_path):
     rare = [f"rare{i}" for i in range(40)]
     common = spark.range(40_000).select(F.lit("a").alias("text"))
