op4_exact_topk: add whole postings instead of picked places, for a quarter of the Python CPU time

Symptom: Exact nearest-vector search spent nearly all its time in Python, adding weight times posting into scores.
Evidence: On 51,282 vectors scoring took 61 of 77 task seconds. Nearly every component is in nearly every vector, yet each posting was added row number by row number.
Fix: A posting of at least two thirds of a block now stands in full and is added as a whole array; scores are summed in 32 bits where no sum can be larger. Rare components keep their row numbers.
Effect: at 0.6 GB of input CPU 192 -> 129 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 19 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5715 -> 1076 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 517 -> 80 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 149 -> 131 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 18 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -3,7 +3,8 @@
 Vectors are sparse rows of integer weights. Each block of candidates keeps, per component, the
 postings of candidates where it isn't zero. A query goes through its own components one at a time
 and adds weight times posting into a dense array of scores; the best of each block are picked by
-partition and merged over blocks.
+partition and merged over blocks. A posting of most candidates stands in full, zeros included, because
+adding whole arrays is several times cheaper than adding to picked places.
 """
 
 from __future__ import annotations
@@ -68,6 +69,21 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return places[np.lexsort((ids[places], -scores[places]))]
 
 
+def _posting(rows: np.ndarray, weights: np.ndarray, size: int) -> tuple[np.ndarray | slice, np.ndarray]:
+    """Where a component isn't zero in a block of so many rows, and its weights there; in full if that takes no more memory."""
+    if 3 * len(rows) < 2 * size:
+        return rows, weights
+    full = np.zeros(size, weights.dtype)
+    full[rows] = weights
+    return slice(None), full
+
+
+def _sum_type(weights: np.ndarray, q_weights: np.ndarray, terms: int) -> type[np.integer]:
+    """The smaller integer type that holds any sum of so many products; half the bytes take half the time."""
+    largest, q_largest = (max(int(w.max(initial=1)), -int(w.min(initial=-1))) for w in (weights, q_weights))
+    return np.int32 if terms * largest * q_largest < 2**31 else np.int64
+
+
 def _score(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each pair of a query block and a candidate block, each query's best candidates."""
     for batch in batches:
@@ -78,19 +94,21 @@ def _score(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             order = np.argsort(components, kind="stable")
             terms, starts = np.unique(components[order], return_index=True)
             ends = np.append(starts[1:], len(order))
-            postings = {term: (rows[order[a:b]], weights[order[a:b]]) for term, a, b in zip(terms.tolist(), starts, ends[: len(terms)], strict=True)}
             q_rows, q_components, q_weights = (np.frombuffer(read[n], t) for n, t in (("q_rows", "<i4"), ("q_components", "<i4"), ("q_weights", "<i8")))
+            kind = _sum_type(weights, q_weights, len(terms))
+            weights = weights.astype(kind, copy=False)
+            postings = {term: _posting(rows[order[a:b]], weights[order[a:b]], len(ids)) for term, a, b in zip(terms.tolist(), starts, ends[: len(terms)], strict=True)}
             bounds = np.searchsorted(q_rows, np.arange(len(q_ids) + 1))
             found = []
             for q, (low, high) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-                scores = np.zeros(len(ids), np.int64)
+                scores = np.zeros(len(ids), kind)
                 for component, weight in zip(q_components[low:high].tolist(), q_weights[low:high].tolist(), strict=True):
                     if component in postings:
                         where, posting = postings[component]
                         scores[where] += weight * posting
                 others = np.flatnonzero(ids != q_ids[q])
                 best = others[_best(scores[others], ids[others], k)]
-                found.append((np.full(len(best), q_ids[q]), ids[best], scores[best]))
+                found.append((np.full(len(best), q_ids[q]), ids[best], scores[best].astype(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], names=["query_id", "vec_id", "score"])
 
 

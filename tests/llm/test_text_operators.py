@@ -203,3 +203,24 @@ def test_every_training_document_shapes_the_weights(spark, tmp_path):
     model = maxent_lm.fit(training, str(tmp_path / "model"))
     buckets = next(split_words(pa.array(rare))).hashes % np.uint64(maxent_lm.BUCKETS)
     assert model.weights[buckets.astype(int)].any(axis=1).all()
+
+
+def test_neighbours_of_large_weights_rare_components_and_repeated_ids(spark):
+    # The first component is in all vectors and the second in few; scores go beyond 32 bits; id 3 stands on two vectors.
+    vectors = [(i, [(-1) ** i * (i + 1) * 2**16, (i % 9 == 0) * 7]) for i in range(40)] + [(3, [2**20, 1]), (None, [2**30, 1])]
+    got = defaultdict(list)
+    for r in topk_search.top_neighbours(spark.createDataFrame(vectors, "vec_id long, weights array<long>"), "vec_id IN (0, 9, 18)", 5).orderBy("query_id", "rank").collect():
+        got[r.query_id].append((r.vec_id, r.score))
+    for q in (0, 9, 18):
+        scores = [(i, sum(a * b for a, b in zip(vectors[q][1], v, strict=True))) for i, v in vectors if i not in (None, q)]
+        assert got[q] == sorted(scores, key=lambda x: (-x[1], x[0]))[:5]
+
+
+def test_postings_of_most_rows_are_added_whole():
+    rows, weights = np.array([0, 1, 3]), np.array([5, 6, 7])
+    where, posting = topk_search._posting(rows, weights, 4)
+    assert where == slice(None) and posting.tolist() == [5, 6, 0, 7]
+    assert topk_search._posting(rows, weights, 40) == (rows, weights)
+    assert topk_search._sum_type(np.array([2**15]), np.array([-(2**15)]), 1) is np.int32
+    assert topk_search._sum_type(np.array([2**15]), np.array([-(2**15)]), 2) is np.int64
+    assert topk_search._sum_type(np.array([-(2**63)]), np.array([1]), 1) is np.int64
