load_site_events: shuffle clicks once, by date and id, instead of twice

Symptom: Loading the click stream shuffled about nine times the size of the table it reads.
Evidence: The plan moved whole rows twice, by id to drop copies and then by date to write few files per date: 28.7 MB for a table of 3.1 MB.
Fix: Copies of an event have its date, so rows are now put into ranges of date and id once. Copies are dropped there, and the write finds each date together; a busy date is spread over several ranges of ids. Finding the ranges reads the table once more.
Effect: at 1 GB of input CPU 524 -> 522 s, shuffle 3.11 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.05 GB, longest task 12 -> 23 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1800 -> 1526 s, shuffle 19.12 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 6.10 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 772 -> 302 MB; with hot keys, at 1 GB of input CPU 476 -> 479 s, shuffle 3.10 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.04 GB, longest task 10 -> 21 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -131,12 +131,13 @@ def load_site_events(spark: SparkSession, folder: str, out: str | None = None) -
 
     Without ``out`` each run writes a folder of its own. A rerun into the same ``out`` replaces the
     partitions of the dates it writes and keeps other dates, so a table can be loaded in parts."""
-    e = one_per_key(read_declared(spark, folder, "site_events"), "id").withColumn("event_date", F.to_date("created_at"))
+    dated = read_declared(spark, folder, "site_events").withColumn("event_date", F.to_date("created_at"))
+    # One shuffle brings together the rows of a date, so that not every task writes a file per date, and the copies of
+    # an event, which have its date. Ranges of ids split a busy date.
+    e = one_per_key(dated.repartitionByRange("event_date", "id"), "event_date", "id")
     target = out or job_folder(spark, "load_site_events")
-    # Rows of a date are brought together first, so that not every task writes a file per date.
     (
-        e.hint("rebalance", F.col("event_date"))
-        .write.mode("overwrite")
+        e.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
         .parquet(target)

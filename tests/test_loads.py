@@ -53,3 +53,16 @@ def test_a_load_of_another_table_starts_afresh(spark, odd, tmp_path):
         rows.write.parquet(str(tmp_path / name / "site_events.parquet"))
     assert loads.load_site_events(spark, str(tmp_path / "a")).count() == 2
     assert [r.id for r in loads.load_site_events(spark, str(tmp_path / "b")).collect()] == [r.id for r in last.distinct().collect()]
+
+
+def test_clicks_are_shuffled_once_by_date_and_id(spark, sf001, tmp_path, monkeypatch):
+    plans = []
+    written = type(spark.range(1).write).parquet
+    monkeypatch.setattr(type(spark.range(1).write), "parquet", lambda self, path: (plans.append(self._df._jdf.queryExecution().executedPlan().toString()), written(self, path))[1])
+    # Made-up clicks: all on one date, each twice, one without a time.
+    once = spark.read.parquet(sf001 + "/site_events.parquet").dropDuplicates(["id"]).limit(4000)
+    once = once.selectExpr(*(f"IF(id = 1, NULL, timestamp_ntz'2024-05-06 07:08:09') AS {c}" if c == "created_at" else c for c in once.columns)).cache()
+    written(once.union(once).repartition(4).write, str(tmp_path / "site_events.parquet"))
+    got = loads.load_site_events(spark, str(tmp_path), str(tmp_path / "out"))
+    assert plans[0].count("Exchange ") == 1 and "Exchange rangepartitioning(event_date" in plans[0]
+    assert sorted(r.id for r in got.select("id").collect()) == sorted(r.id for r in once.select("id").collect())
