@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiforge.operators.cleaning import one_per_key
@@ -23,10 +23,13 @@ def frequent_paths(clicks: DataFrame, one_in: int = ONE_IN) -> DataFrame:
     path and are left out before sessions are put together; what remains of a session stands in one row.
     """
     checkpoint_root(clicks.sparkSession)
-    clicks = clicks.checkpoint()
-    total = clicks.select("session_id").distinct().count()
+    # Marks a session's first click and its first on each page, so that counting them needs no distinct rows.
+    by_page = Window.partitionBy("session_id").orderBy("page")
+    place = F.row_number().over(by_page)
+    clicks = clicks.select("*", (place == 1).alias("first"), (place == F.rank().over(by_page)).alias("first_on_page")).checkpoint()
+    total = clicks.filter("first").count()
     least = -(-total // one_in)
-    pages = clicks.select("page", "session_id").distinct().groupBy("page").agg(F.count("*").alias("n")).filter(F.col("n") >= least).select("page")
+    pages = clicks.filter("first_on_page").groupBy("page").agg(F.count("*").alias("n")).filter(F.col("n") >= least).select("page")
     ordered = F.array_sort(F.collect_list(F.struct("sequence_number", "id", "page")))
     sessions = clicks.join(broadcast_if_small(pages), "page", "left_semi").groupBy("session_id").agg(ordered.alias("clicks"))
     sequences = sessions.filter("size(clicks) > 1").select(F.transform("clicks", lambda c: F.array(c["page"])).alias("sequence")).checkpoint()
@@ -42,7 +45,9 @@ def frequent_paths(clicks: DataFrame, one_in: int = ONE_IN) -> DataFrame:
 
 def frequent_click_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Page sequences that at least one percent of sessions follow. Query strings don't count."""
-    events = one_per_key(read_table(spark, folder, "site_events", "id", "session_id", "sequence_number", "uri"), "id").filter("uri IS NOT NULL")
+    raw = read_table(spark, folder, "site_events", "id", "session_id", "sequence_number", "uri")
+    # Copies of an event are in its session, so one shuffle by session serves to drop them and to count sessions.
+    events = one_per_key(raw.repartition("session_id"), "session_id", "id").filter("uri IS NOT NULL")
     return frequent_paths(events.select("session_id", "sequence_number", "id", F.split("uri", r"\?", 2)[0].alias("page")))
 
 
